@@ -369,3 +369,82 @@ def idsp_outbreak_upsert(spark, tables_dir):
     merged = current.merge_outbreaks(read_published(spark, root, "idsp_current"), batch)
     publish(merged, root, "idsp_current")
     return read_published(spark, root, "idsp_current")
+
+
+# ---------------------------------------------------------------- report run
+
+
+def market_fit_report_run(spark, tables_dir):
+    """Write the ten market-fit analyses once each, resuming after a stop."""
+    from airshed.plans.report_run import ANALYSES, run_reports
+
+    root = run_root(spark, tables_dir, "market_fit_report")
+    return run_reports(spark, tables_dir, root, {n: globals()[n] for n in ANALYSES})
+
+
+# ---------------------------------------------------------------- models
+
+
+def _model_dir(spark, tables_dir, name):
+    import uuid
+
+    return f"{run_root(spark, tables_dir, 'models')}/{name}/{uuid.uuid4().hex[:12]}"
+
+
+def area_seasonal_clusters(spark, tables_dir):
+    from airshed.models.clusters import seasonal_clusters
+
+    return seasonal_clusters(_aqi(spark, tables_dir))
+
+
+def aqi_monthly_forecast(spark, tables_dir):
+    """Forecast the 12 months after the data; the backtest and fit are stored."""
+    from pyspark.sql import functions as F
+
+    from airshed.models import forecast
+
+    history = forecast.monthly_history(_aqi(spark, tables_dir)).persist()
+    errors = forecast.backtest(history).first().asDict()
+    method = forecast.choose(errors)
+    root = run_root(spark, tables_dir, "models")
+    span = history.agg(F.min("idx").alias("first_idx"), F.max("idx").alias("last_idx"))
+    report = span.select(
+        F.lit(method).alias("method"),
+        "first_idx",
+        "last_idx",
+        *[F.lit(errors[c]).cast("double").alias(f"mae_{c}") for c in (*forecast.CANDIDATES, "reference_naive")],
+    )
+    publish(report, root, "forecast_backtest")
+    publish(forecast.monthly_forecast(history, method), root, "forecast")
+    history.unpersist()
+    return read_published(spark, root, "forecast")
+
+
+def status_classifier(spark, tables_dir):
+    """Per-category test quality; the model and overall accuracy are stored."""
+    from airshed.models import classifier
+
+    rows = classifier.labelled(_aqi(spark, tables_dir))
+    train, test = classifier.split(rows)
+    model = classifier.fit(train)
+    model.write().save(_model_dir(spark, tables_dir, "status_classifier"))
+    predictions = model.transform(test).select("label", "prediction").persist()
+    root = run_root(spark, tables_dir, "models")
+    publish(classifier.accuracy(predictions), root, "status_classifier_accuracy")
+    publish(classifier.per_label_quality(predictions), root, "status_classifier_quality")
+    predictions.unpersist()
+    return read_published(spark, root, "status_classifier_quality")
+
+
+def outbreak_cases_model(spark, tables_dir):
+    """Fitted against actual monthly cases; the model is stored."""
+    from airshed.models import cases
+
+    panel = cases.case_panel(_aqi(spark, tables_dir), _idsp(spark, tables_dir)).persist()
+    model = cases.fit(panel)
+    model.write().save(_model_dir(spark, tables_dir, "outbreak_cases"))
+    out = cases.fitted_cases(model, panel)
+    root = run_root(spark, tables_dir, "models")
+    publish(out, root, "outbreak_cases_fitted")
+    panel.unpersist()
+    return read_published(spark, root, "outbreak_cases_fitted")
