@@ -448,3 +448,14 @@ def outbreak_cases_model(spark, tables_dir):
     publish(out, root, "outbreak_cases_fitted")
     panel.unpersist()
     return read_published(spark, root, "outbreak_cases_fitted")
+
+
+# ---------------------------------------------------------------- launch timing
+
+
+def area_weekday_profile(spark, tables_dir):
+    return R.area_weekday_profile(_aqi(spark, tables_dir))
+
+
+def purifier_season_calendar(spark, tables_dir):
+    return R.purifier_season_calendar(_aqi(spark, tables_dir))

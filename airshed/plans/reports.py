@@ -632,3 +632,38 @@ def state_month_panel(aqi: DataFrame, idsp: DataFrame, vahan: DataFrame) -> Data
     vehicles = vehicle_monthly_growth(vahan).select(*keys, "registrations", "growth").where(F.col("state").isNotNull())
     panel = index.join(health, keys, "full_outer").join(vehicles, keys, "full_outer")
     return panel.select(*keys, "avg_aqi", "readings", "spikes", "health_events", "registrations", "growth")
+
+
+# ---------------------------------------------------------------- launch timing
+
+
+def area_weekday_profile(aqi: DataFrame, months: int = 12) -> DataFrame:
+    """Mean index per area and day of week (1 = Sunday .. 7 = Saturday).
+
+    Uses the latest ``months`` months of the table, like the weekday and
+    weekend comparison, but keeps all seven days apart so a campaign can
+    target the worst ones.
+    """
+    recent = timeseries.trailing_period(dated(aqi), READING_DATE, months)
+    rows = recent.where(F.col("area").isNotNull() & F.col("aqi_value").isNotNull())
+    return rows.groupBy("area", F.dayofweek(READING_DATE).alias("day_of_week")).agg(
+        F.avg("aqi_value").alias("avg_aqi"), F.count(F.lit(1)).alias("readings")
+    )
+
+
+def purifier_season_calendar(aqi: DataFrame, margin: float = 0.1) -> DataFrame:
+    """Per state and month of year, whether the month is a campaign month.
+
+    A month is a campaign month when its pooled mean index is at least
+    ``margin`` above the state's mean over all its readings.  The state mean
+    comes from the same monthly rows (weighted by readings), so one
+    aggregation pass feeds both.
+    """
+    profile = state_seasonal_profile(aqi)
+    w = Window.partitionBy("state")
+    state_mean = F.sum(F.col("avg_aqi") * F.col("readings")).over(w) / F.sum("readings").over(w)
+    out = profile.withColumn("state_avg_aqi", state_mean)
+    ratio = F.try_divide(F.col("avg_aqi"), F.col("state_avg_aqi"))
+    return out.withColumn("ratio", ratio).withColumn(
+        "campaign_month", F.coalesce(F.col("ratio") >= F.lit(1.0 + margin), F.lit(False))
+    ).select("state", "month", "avg_aqi", "state_avg_aqi", "ratio", "campaign_month")
