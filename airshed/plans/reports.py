@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from airshed.functions.categories import DISEASES, METROS, STATUSES, band_of, season_of
 from airshed.functions.dates import delay_days, parse_date
-from airshed.operators import exposure, ranking, stats, timeseries
+from airshed.operators import duplicates, exposure, ranking, stats, timeseries
 from airshed.operators.current import latest_outbreaks
 from airshed.plans.analyses import READING_DATE, dated, monthly_cases, monthly_index, onset_dated
 from airshed.sources.ingest import blank
@@ -425,10 +425,8 @@ def aqi_quality_report(aqi: DataFrame, late_after_days: int = 2) -> DataFrame:
         "late": delay_days(READING_DATE, "received_at") > late_after_days,
     }
     counts = d.agg(*[F.count_if(F.coalesce(c, F.lit(False))).alias(n) for n, c in checks.items()])
-    repeats = (
-        aqi.groupBy(*aqi.columns)
-        .agg(F.count(F.lit(1)).alias("_k"))
-        .agg(F.coalesce(F.sum(F.col("_k") - 1), F.lit(0)).alias("exact_repeat"))
+    repeats = duplicates.row_counts(aqi).select(
+        (F.col("total_rows") - F.col("distinct_rows")).alias("exact_repeat")
     )
     per_row = counts.select(
         F.explode(
@@ -443,11 +441,7 @@ def duplicate_row_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Per raw table: total rows, distinct rows (NULLs equal) and repeats."""
     out = None
     for name, df in tables.items():
-        per_row = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_k"))
-        summary = per_row.agg(
-            F.coalesce(F.sum("_k"), F.lit(0)).cast("bigint").alias("total_rows"),
-            F.count(F.lit(1)).cast("bigint").alias("distinct_rows"),
-        ).select(
+        summary = duplicates.row_counts(df).select(
             F.lit(name).alias("table_name"),
             "total_rows",
             "distinct_rows",

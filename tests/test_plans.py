@@ -10,7 +10,7 @@ JOBS = [
     "area_ranking_top", "pollutant_extremes", "weekend_effect", "worst_months", "status_breakdown",
     "severity_map", "health_correlation", "vehicle_growth_correlation", "market_size",
     "area_percentiles_exact", "area_rolling_mean_30d", "area_daily_gap_fill", "state_month_panel",
-    "aqi_quality_report", "area_unhealthy_streaks",
+    "aqi_quality_report", "area_unhealthy_streaks", "duplicate_row_report",
 ]
 
 
