@@ -459,3 +459,24 @@ def area_weekday_profile(spark, tables_dir):
 
 def purifier_season_calendar(spark, tables_dir):
     return R.purifier_season_calendar(_aqi(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- tables by name
+
+
+def register_tables(spark, tables_dir):
+    """Register the four raw tables as views and count their rows with SQL."""
+    from airshed.sources.tables import TABLES, register_tables as register
+
+    register(load_tables(spark, tables_dir))
+    return spark.sql(
+        " UNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS total_rows FROM {t}" for t in TABLES)
+    )
+
+
+def table_scan(spark, tables_dir):
+    """Every row and column of the bulletins table, through its view."""
+    from airshed.sources.tables import register_tables as register
+
+    register({"aqi": _aqi(spark, tables_dir)})
+    return spark.table("aqi")

@@ -3,7 +3,9 @@
 Columns are always bound **by name** and cast to the declared type, so files
 with extra or reordered columns load the same way.  Parquet binds by name
 natively; for CSV every column is read as text and cast with ``try_cast`` so
-a malformed number becomes NULL instead of failing the job.
+a malformed number becomes NULL instead of failing the job.  CSV files are
+read as RFC 4180 (a quote inside a quoted field is doubled, fields may span
+lines); CSV has no separate empty text, so an empty field reads as NULL.
 """
 
 from __future__ import annotations
@@ -109,7 +111,13 @@ def read_raw(spark: SparkSession, path: str, name: str, fmt: str = "parquet") ->
     """
     schema = RAW_SCHEMAS[name]
     if fmt == "csv":
-        raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+        raw = (
+            spark.read.option("header", True)
+            .option("inferSchema", False)
+            .option("multiLine", True)
+            .option("escape", '"')
+            .csv(path)
+        )
         return bind_by_name(raw, schema)
     if fmt == "parquet":
         return bind_by_name(spark.read.parquet(path), schema)
