@@ -357,9 +357,8 @@ def aqi_current_upsert(spark, tables_dir):
     """Merge the valid bulletins into the stored current readings table."""
     root = run_root(spark, tables_dir, "current")
     batch = ingest.aqi_valid(_aqi(spark, tables_dir))
-    merged = current.merge_readings(read_published(spark, root, "aqi_current"), batch)
-    publish(merged, root, "aqi_current")
-    return read_published(spark, root, "aqi_current")
+    current.upsert_readings(batch, root, "aqi_current")
+    return read_published(spark, root, "aqi_current").select(*batch.columns)
 
 
 def idsp_outbreak_upsert(spark, tables_dir):
