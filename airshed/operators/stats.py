@@ -90,6 +90,37 @@ def overall_correlation(moments: DataFrame) -> DataFrame:
     )
 
 
+def correlation_with_overall(moments: DataFrame, key: str, label: str = "Overall") -> DataFrame:
+    """``(scope, correlation)``: one row per group plus one ``label`` row.
+
+    Same values as ``grouped_correlation`` per group and
+    ``overall_correlation`` for the ``label`` row, from one aggregation over
+    the group moments: each group's row counts once for its own scope and
+    once for the overall scope (a group alone gives cov / (sx * sy)).  A
+    placeholder row keeps the overall row present, NULL, when no group
+    qualifies.  The moments are therefore computed once, not once per scope.
+    """
+    scopes = F.array(
+        F.struct(F.lit(False).alias("_all"), F.col(key).cast("string").alias("scope")),
+        F.struct(F.lit(True).alias("_all"), F.lit(label).alias("scope")),
+    )
+    scoped = moments.select(
+        F.inline(scopes), F.col("cov").cast("double").alias("cov"), (F.col("sx") * F.col("sy")).cast("double").alias("_s")
+    )
+    anchor = moments.sparkSession.range(1).select(
+        F.lit(True).alias("_all"),
+        F.lit(label).alias("scope"),
+        F.lit(None).cast("double").alias("cov"),
+        F.lit(None).cast("double").alias("_s"),
+    )
+    return (
+        scoped.unionByName(anchor)
+        .groupBy("_all", "scope")
+        .agg(F.try_divide(F.sum("cov"), F.sum("_s")).alias("correlation"))
+        .select("scope", "correlation")
+    )
+
+
 def pooled_correlation(df: DataFrame, x: str, y: str, method: str = "mixed", min_n: int = 2) -> DataFrame:
     """One coefficient over all rows, or no row when degenerate."""
     moments = grouped_moments(df, [], x, y, method)

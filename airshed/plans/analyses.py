@@ -192,9 +192,7 @@ def health_correlation(
     y = monthly_index(aqi).select("state", "year", "month", F.col("avg_value").alias("y"))
     merged = timeseries.align_monthly(x, y, ["state"])
     moments = stats.qualifying(stats.grouped_moments(merged, ["state"], "x", "y", method))
-    per_state = stats.grouped_correlation(moments).select(F.col("state").alias("scope"), "correlation")
-    overall = stats.overall_correlation(moments).select(F.lit("Overall").alias("scope"), "correlation")
-    return overall.unionByName(per_state)
+    return stats.correlation_with_overall(moments, "state")
 
 
 def monthly_registrations(vahan: DataFrame) -> DataFrame:

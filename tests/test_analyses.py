@@ -161,3 +161,19 @@ def test_market_size_rules(spark):
     assert got[0] == ("S1", 450, 1500.0, 0.3, 1500.0 / 1e6, 1500.0 / 4.5, 1.35)
     assert got[1][0] == "S2" and got[1][4] is None
     assert len(got) == 2
+
+
+def test_overall_scope_is_separate_from_a_group_with_the_same_name(spark):
+    from airshed.operators import stats
+
+    moments = spark.createDataFrame(
+        [("Overall", 2.0, 1.0, 4.0), ("B", 1.0, 1.0, 1.0), (None, 3.0, 2.0, 3.0)],
+        "state string, cov double, sx double, sy double",
+    )
+    got = sorted(
+        (tuple(r) for r in stats.correlation_with_overall(moments, "state").collect()),
+        key=lambda r: (r[0] is None, r[0], r[1]),
+    )
+    assert got == [("B", 1.0), ("Overall", 0.5), ("Overall", pytest.approx(6 / 11)), (None, 0.5)]
+    empty = moments.where("false")
+    assert [tuple(r) for r in stats.correlation_with_overall(empty, "state").collect()] == [("Overall", None)]
