@@ -188,11 +188,17 @@ def health_correlation(
     always present: summed covariances over summed deviation products of
     the qualifying states, NULL when none qualifies.
     """
+    return stats.correlation_with_overall(health_moments(aqi, idsp, diseases, method), "state")
+
+
+def health_moments(
+    aqi: DataFrame, idsp: DataFrame, diseases: Sequence[str] = DISEASES, method: str = "mixed"
+) -> DataFrame:
+    """Per qualifying state: moments of monthly cases against monthly mean index."""
     x = monthly_cases(idsp, diseases).select("state", "year", "month", "x")
     y = monthly_index(aqi).select("state", "year", "month", F.col("avg_value").alias("y"))
     merged = timeseries.align_monthly(x, y, ["state"])
-    moments = stats.qualifying(stats.grouped_moments(merged, ["state"], "x", "y", method))
-    return stats.correlation_with_overall(moments, "state")
+    return stats.qualifying(stats.grouped_moments(merged, ["state"], "x", "y", method))
 
 
 def monthly_registrations(vahan: DataFrame) -> DataFrame:
@@ -302,3 +308,60 @@ def market_size_by_year(
         "households",
         "vehicles_per_hh",
     )
+
+
+def _rank_pct(c: str) -> F.Column:
+    """Percent rank of ``c`` among the rows where it is not NULL (NULL elsewhere)."""
+    w = Window.partitionBy(F.col(c).isNull()).orderBy(F.col(c))
+    return F.when(F.col(c).isNotNull(), F.percent_rank().over(w))
+
+
+def state_demand_score(
+    aqi: DataFrame,
+    idsp: DataFrame,
+    vahan: DataFrame,
+    population: DataFrame,
+    year: int = 2025,
+    high_above: float = 150,
+    household_size: float = 4.5,
+    diseases: Sequence[str] = DISEASES,
+) -> DataFrame:
+    """One ranked demand score per state, to order market entry.
+
+    Three measures per state, each turned into a percent rank among the
+    states that have it (0 for the lowest, 1 for the highest, ties equal):
+    exposure burden and vehicles per household (unrounded, so close
+    states stay apart) in ``year`` as in the market measures, and the
+    correlation of monthly outbreak cases with
+    the monthly mean index over all months.  ``demand_score`` is the mean
+    of the ranks a state has, so a state without a health correlation is
+    scored on the other two.  States need population and vehicles.
+    ``demand_rank`` orders by score, then state name.  Everything before
+    the ranking is aggregated to one row per state, so the ranking windows
+    hold one row per state and nothing more.
+    """
+    measures = market_measures(aqi, vahan, population, year, high_above, household_size).select(
+        "state",
+        "aqi_burden",
+        F.try_divide(F.col("total_vehicles").cast("double"), F.col("households")).alias("vehicles_per_hh"),
+    )
+    health = stats.grouped_correlation(health_moments(aqi, idsp, diseases)).select(
+        "state", F.col("correlation").alias("health_correlation")
+    )
+    scored = measures.join(health, "state", "left")
+    ranks = {"burden_rank_pct": "aqi_burden", "vehicles_rank_pct": "vehicles_per_hh", "health_rank_pct": "health_correlation"}
+    for name, measure in ranks.items():
+        scored = scored.withColumn(name, _rank_pct(measure))
+    total = sum((F.coalesce(F.col(n), F.lit(0.0)) for n in ranks), F.lit(0.0))
+    present = sum((F.col(n).isNotNull().cast("int") for n in ranks), F.lit(0))
+    scored = scored.withColumn("demand_score", F.try_divide(total, present.cast("double")))
+    order = Window.orderBy(F.desc_nulls_last("demand_score"), F.asc_nulls_first("state"))
+    return scored.withColumn("demand_rank", F.row_number().over(order)).select(
+        "state",
+        "aqi_burden",
+        "vehicles_per_hh",
+        "health_correlation",
+        *ranks,
+        "demand_score",
+        "demand_rank",
+    )

@@ -114,6 +114,13 @@ def market_size_all_states(spark, tables_dir):
     return A.market_size(_aqi(spark, tables_dir), _vahan(spark, tables_dir), _pop(spark, tables_dir), k=None)
 
 
+def state_demand_score(spark, tables_dir):
+    """States ranked by a combined score of exposure, health link and vehicles."""
+    return A.state_demand_score(
+        _aqi(spark, tables_dir), _idsp(spark, tables_dir), _vahan(spark, tables_dir), _pop(spark, tables_dir)
+    )
+
+
 def market_size_by_year(spark, tables_dir):
     return A.market_size_by_year(_aqi(spark, tables_dir), _vahan(spark, tables_dir), _pop(spark, tables_dir))
 
