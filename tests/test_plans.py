@@ -36,3 +36,23 @@ def test_scan_reads_only_needed_columns(spark, sf0001):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "received_at" not in scan and "note" not in scan
     assert "EqualTo(area,Bengaluru)" in plan
+
+
+def test_health_correlation_scans_each_table_once(spark, sf0001):
+    plan = _plan(jobs.health_correlation(spark, sf0001))
+    assert plan.count("FileScan parquet") == 2
+
+
+def test_date_filters_reach_the_scan_of_the_typed_table(spark, sf0001, scratch):
+    from airshed.plans import analyses
+    from airshed.sources import ingest
+    from airshed.sources.store import read_published
+    from airshed.sources.tables import read_raw, table_path
+
+    raw = read_raw(spark, table_path(sf0001, "aqi"), "aqi")
+    ingest.write_ingest(ingest.aqi_checked(raw), ingest.AQI_COLUMNS, scratch, "aqi")
+    typed = read_published(spark, scratch, "aqi")
+    plan = _plan(analyses.status_breakdown(typed))
+    scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
+    assert "GreaterThanOrEqual(date,2025-03-01)" in scan
+    assert "LessThanOrEqual(date,2025" in scan  # the plan string cuts long filter lists short
