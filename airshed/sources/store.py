@@ -15,8 +15,8 @@ A partitioned table (``publish_partitions``) instead keeps its data under
 ``<root>/<name>/parts/<column>=<value>/v=<version>/`` and each commit record
 lists, per partition value, the version that holds it.  A write replaces
 only the partitions it names; every other partition is carried forward by
-reference, so updating a few months of a large table writes only those
-months.
+pointing at its existing files, so updating a few months of a large table
+writes only those months.
 """
 
 from __future__ import annotations
