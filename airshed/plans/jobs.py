@@ -372,9 +372,8 @@ def idsp_outbreak_upsert(spark, tables_dir):
     """Merge all outbreak reports into the stored current outbreak table."""
     root = run_root(spark, tables_dir, "current")
     batch = current.typed_outbreaks(_idsp(spark, tables_dir))
-    merged = current.merge_outbreaks(read_published(spark, root, "idsp_current"), batch)
-    publish(merged, root, "idsp_current")
-    return read_published(spark, root, "idsp_current")
+    current.upsert_outbreaks(batch, root, "idsp_current")
+    return read_published(spark, root, "idsp_current").select(*batch.columns)
 
 
 # ---------------------------------------------------------------- report run
