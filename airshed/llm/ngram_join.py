@@ -33,10 +33,12 @@ from airshed.llm.words import distinct_windows, mix, text_slices
 #: Share of the hash range that step 2 looks at.  More shuffles more, less lets more documents pass.
 _SEEN = 3 / 8
 _SEEN_BELOW = np.uint64(int(_SEEN * 2**64))
-#: N-grams that one task of step 2 counts, on average.
-_PART = 1_000_000
+#: N-grams that one task of step 2 counts, on average, and the least number of such tasks.
+_PART, _PARTS = 1_000_000, 64
 #: N-grams and documents that each side of a tile of step 4 holds, on average.
 _TILE_GRAMS, _TILE_DOCUMENTS = 1_000_000, 2_000
+#: Chosen documents whose ids are broadcast to the scan of the texts; more are joined by a shuffle.
+_BROADCAST_IDS = 1_000_000
 _MANY = np.int64(0)
 
 
@@ -65,10 +67,13 @@ def ngram_classes(documents: DataFrame, *, size: int = 5) -> DataFrame:
 def _shared_counts(documents: DataFrame, size: int, parts: int) -> DataFrame:
     """(class, shared): how many of a class's n-grams in the looked-at range occur in another class.
 
-    N-grams travel as arrays, one per task and part of the hash range.  One that several classes of
-    a task have is counted there and sent once, so a frequent n-gram costs each task one entry.
+    N-grams travel as arrays, one per task and part of the hash range: 32 bits of each hash, which
+    may only make a few more count as shared, and each class with the length of its run.  One that
+    several classes of a task have is counted there and sent once, so a frequent n-gram costs
+    each task one entry.
     """
-    width = int(_SEEN * 2**64) // parts + 1
+    width = np.uint64(int(_SEEN * 2**64) // parts + 1)
+    scale = np.uint64(int(width) // 2**32 + 1)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -77,28 +82,31 @@ def _shared_counts(documents: DataFrame, size: int, parts: int) -> DataFrame:
                 h, k = _distinct_pairs(hashes[keep], kind[text[keep]])
                 first, several = _runs(h)
                 found, counts = np.unique(k[several], return_counts=True)
-                k = np.where(several, _MANY, k)[first]
-                h = h[first]
-                cut = np.flatnonzero(np.diff(h // np.uint64(width), prepend=np.uint64(2**63)))
-                rows = [(int(h[i]) // width, h[i:j].tobytes(), k[i:j].tobytes()) for i, j in zip(cut, [*cut[1:], len(h)])]
-                if len(found):
-                    rows.append((-1 - int(found[0]) % parts, counts.tobytes(), found.tobytes()))
+                rows = [(-1 - int(found[0]) % parts, found.tobytes(), counts.astype(np.uint32).tobytes(), b"")] if len(found) else []
+                h, k = h[first], np.where(several, _MANY, k)[first]
+                part = (h // width).astype(np.int64)
+                order = np.lexsort((k, part))
+                h, k, part = (h % width // scale).astype(np.uint32)[order], k[order], part[order]
+                cut = np.flatnonzero(np.diff(part, prepend=-1))
+                for i, j in zip(cut, [*cut[1:], len(h)]):
+                    run = np.flatnonzero(_runs(k[i:j])[0])
+                    lengths = np.diff(run, append=j - i).astype(np.uint32)
+                    rows.append((int(part[i]), k[i:j][run].tobytes(), lengths.tobytes(), h[i:j].tobytes()))
                 if rows:
-                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary()))], ["part", "h", "k"])
+                    types = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
+                    yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["part", "k", "n", "h"])
 
     def count(table: pa.Table) -> pa.Table:
-        h = np.frombuffer(b"".join(table["h"].to_pylist()), np.uint64)
-        k = np.frombuffer(b"".join(table["k"].to_pylist()), np.int64)
+        k, n, h = (np.frombuffer(b"".join(table[c].to_pylist()), t) for c, t in (("k", np.int64), ("n", np.uint32), ("h", np.uint32)))
         if table["part"][0].as_py() < 0:
-            return pa.table({"class": k, "shared": h.view(np.int64)})
-        h, k = _distinct_pairs(h, k)
+            return pa.table({"class": k, "shared": n.astype(np.int64)})
+        h, k = _distinct_pairs(h, np.repeat(k, n))
         _, several = _runs(h)
         found, counts = np.unique(k[several & (k != _MANY)], return_counts=True)
         return pa.table({"class": found, "shared": counts})
 
-    sent = documents.select("doc_id", "text").mapInArrow(send, "part int, h binary, k binary")
-    counted = sent.groupBy("part").applyInArrow(count, "class long, shared long")
-    return counted
+    sent = documents.select("doc_id", "text").mapInArrow(send, "part int, k binary, n binary, h binary")
+    return sent.groupBy("part").applyInArrow(count, "class long, shared long")
 
 
 def _distinct_pairs(h: np.ndarray, k: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -166,7 +174,7 @@ def near_duplicates(documents: DataFrame, *, size: int = 5, percent: int = 80) -
     """
     rows = stored(ngram_classes(documents, size=size))
     classes = rows.where("n > 0").groupBy("class", "n", "seen").agg(F.min("doc_id").alias("id"))
-    parts = max(1, math.ceil(_SEEN * (rows.agg(F.sum("n")).first()[0] or 0) / _PART))
+    parts = max(_PARTS, math.ceil(_SEEN * (rows.agg(F.sum("n")).first()[0] or 0) / _PART))
     spare = F.expr(f"n - ceil({percent} * n / 100)")
     shared = _shared_counts(documents, size, parts).groupBy("class").agg(F.sum("shared").alias("shared"))
     left = stored(
@@ -181,7 +189,9 @@ def near_duplicates(documents: DataFrame, *, size: int = 5, percent: int = 80) -
                     [found.column("doc_id"), pa.array(n), pa.array([c.tobytes() for c in cuts], pa.binary())], ["id", "n", "grams"]
                 )
 
-    chosen = documents.select("doc_id", "text").join(left.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
+    ids = left.select(F.col("id").alias("doc_id"))
+    ids = F.broadcast(ids) if left.count() <= _BROADCAST_IDS else ids
+    chosen = documents.select("doc_id", "text").join(ids, "doc_id", "left_semi")
     matrix = stored(chosen.mapInArrow(sets, "id long, n long, grams binary").dropDuplicates(["id"]))
 
     block = connected_components(_rare_links(matrix, spare))

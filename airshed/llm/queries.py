@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from airshed.llm import chat_format, ngram_join
+from airshed.llm import chat_format, decontamination, html_text, language_model, mixing, ngram_join, quality_rules, toxicity, warc
 from airshed.llm import url_filters as urls
+from airshed.llm.storage import shared_folder
+
+#: Documents with at least this probability of being toxic count as toxic.
+TOXIC_FROM = 0.7
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
 
+def _fold(of: int, fold: int) -> Column:
+    """Whether a document belongs to the fold that is kept for testing."""
+    return F.crc32(F.col("doc_id").cast("string")) % of == fold
+
+
 def url_filters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Verdict of every page's URL: the longest fitting rule's, else by the list of unwanted hosts."""
     return urls.judge_urls(_table(spark, tables_dir, "pages").select("page_id", "url")).drop("url")
@@ -25,3 +35,49 @@ def formatted_conversations(turns: DataFrame) -> DataFrame:
 def ngram_jaccard_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Near-duplicate component of every document: 5-word shingles, Jaccard similarity of 0.8 or more."""
     return ngram_join.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's log-probability under a model of six sevenths of them, and a unigram baseline."""
+    return language_model.score_texts(_table(spark, tables_dir, "documents"), _fold(7, 2))
+
+
+def toxicity_model(spark: SparkSession, tables_dir: str) -> toxicity.ToxicityModel:
+    """A model of the labelled documents outside the test fold."""
+    labels = _table(spark, tables_dir, "labels").where(~_fold(3, 1))
+    return toxicity.fit_toxicity(toxicity.labelled_sample(_table(spark, tables_dir, "documents"), labels))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's probability of being toxic; labels of the held-out third are never seen."""
+    scores = toxicity.score_toxicity(_table(spark, tables_dir, "documents"), toxicity_model(spark, tables_dir))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scores.select("doc_id", _fold(3, 1).alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def warc_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page written to compressed archives and read back, with its digest and its stored copy."""
+    folder = shared_folder(spark)
+    warc.write_archives(_table(spark, tables_dir, "pages"), folder)
+    records = warc.read_archives(spark, folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "error")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    return decontamination.find_leaks(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents repeated or thinned out so that small sources weigh more, in random order."""
+    return mixing.mix_sources(_table(spark, tables_dir, "documents"))
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text statistics and whether it is worth keeping."""
+    return quality_rules.judge_quality(_table(spark, tables_dir, "documents"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's main text."""
+    return html_text.extract_pages(_table(spark, tables_dir, "pages"))

@@ -161,4 +161,5 @@ def judge_urls(
         judged = judged.withColumn("listed", cascade.contains(F.col("host")))
     match = matching_rule(F.col("host"), F.col("path"), rules)
     fallback = F.when(F.col("listed"), "block").otherwise("allow")
-    return judged.withColumns({"rule": match["rule"], "verdict": F.coalesce(match["action"], fallback)})
+    named = {"host": F.col("host"), "path": F.col("path"), "rule": match["rule"], "verdict": F.coalesce(match["action"], fallback), "listed": F.col("listed")}
+    return judged.select(*(F.col(f"`{c}`") for c in pages.columns if c not in named), *(v.alias(k) for k, v in named.items()))
