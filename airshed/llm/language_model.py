@@ -54,10 +54,10 @@ class _Level(NamedTuple):
 
     entries: np.ndarray  # context and symbol
     count: np.ndarray  # log10 of the entry's count
+    alone: np.ndarray  # the entry's cost where no longer context is known
     contexts: np.ndarray
-    total: np.ndarray  # log10 of the context's count with one for each of its symbols
     escape: np.ndarray
-    next_total: np.ndarray  # the same for the next shorter context, without this one's symbols
+    next_total: np.ndarray  # log10 of the next shorter context's count and symbols, without this one's symbols
     next_escape: np.ndarray
 
 
@@ -95,7 +95,9 @@ class PartialMatching:
                     np.where(rest_kinds > 0, np.log10(rest_kinds / (rest + rest_kinds)), 0.0),
                 )
             total, escape, next_total, next_escape = (c.astype(np.float32) for c in costs)
-            self.levels.append(_Level(entries, np.log10(counts).astype(np.float32), contexts, total, escape, next_total, next_escape))
+            count = np.log10(counts).astype(np.float32)
+            alone = count - np.repeat(total, kinds.astype(np.int64))
+            self.levels.append(_Level(entries, count, alone, contexts, escape, next_total, next_escape))
             below = (entries, counts, contexts, n, kinds)
 
     def score_words(self, words: list[bytes]) -> np.ndarray:
@@ -110,18 +112,17 @@ class PartialMatching:
         for k in range(len(self.levels) - 1, -1, -1):
             level = self.levels[k]
             wanted = key[left] % _BYTE ** np.uint64(k + 1)
-            at, known = _find(level.contexts, wanted // _BYTE)
             entry, found = _find(level.entries, wanted)
-            if not len(level.contexts):
-                continue
             longer = ruled_out[:, left]
             first = np.isnan(longer[0])
-            total = np.where(first, level.total[at], longer[0])
-            escape = np.where(first, level.escape[at], longer[1])
-            cost[left] += np.where(found, level.count[entry] - total, np.where(known, escape, 0.0))
-            ruled_out[0, left] = np.where(known, level.next_total[at], np.nan)
-            ruled_out[1, left] = np.where(known, level.next_escape[at], np.nan)
-            left = left[~found]
+            hit = entry[found]
+            cost[left[found]] += np.where(first[found], level.alone[hit], level.count[hit] - longer[0, found])
+            left, wanted, longer, first = left[~found], wanted[~found], longer[:, ~found], first[~found]
+            at, known = _find(level.contexts, wanted // _BYTE)
+            at, seen = at[known], left[known]
+            cost[seen] += np.where(first[known], level.escape[at], longer[1, known])
+            ruled_out[:, left] = np.nan
+            ruled_out[:, seen] = level.next_total[at], level.next_escape[at]
         cost[left] -= math.log10(256)
         return np.bincount(word, cost, minlength=len(words))
 
