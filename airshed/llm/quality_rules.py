@@ -6,7 +6,7 @@ limit are boilerplate.  A document whose own words are mostly boilerplate is rej
 
 Copies of one text are not independent evidence: every line of a page that was crawled a
 thousand times recurs a thousand times.  Documents therefore count once per fingerprint, the
-smallest hash among their longer lines' word windows, which copies and lightly edited copies share.
+smallest hash among their word windows, which copies and lightly edited copies share.
 """
 
 from __future__ import annotations
