@@ -6,7 +6,9 @@ limit are boilerplate.  A document whose own words are mostly boilerplate is rej
 
 Copies of one text are not independent evidence: every line of a page that was crawled a
 thousand times recurs a thousand times.  Documents therefore count once per fingerprint, the
-smallest hash among their word windows, which copies and lightly edited copies share.
+smallest hash among their word windows, which copies and lightly edited copies share.  So do all
+documents of a host whose common lines happen to hold that hash; the largest hash is a second
+fingerprint, and the greater of the two counts holds.
 """
 
 from __future__ import annotations
@@ -80,7 +82,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
 
 
 def _lines(documents: DataFrame, host: str) -> DataFrame:
-    """(doc_id, host, line, words, copies): each distinct normalised line of a document."""
+    """(doc_id, host, line, words, low, high): each distinct normalised line of a document, and the document's fingerprints."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,10 +92,12 @@ def _lines(documents: DataFrame, host: str) -> DataFrame:
                 split = [[_DIGITS.sub(b"0", x).split() for x in t.lower().split(b"\n")] for t in texts]
                 split = [[x for x in doc if x] for doc in split]
                 windows = word_windows([[w for x in doc for w in x] for doc in split], 5)
-                prints = np.zeros(len(texts), np.uint64)
+                low, high = np.zeros((2, len(texts)), np.uint64)
                 some = np.flatnonzero(np.diff(windows.text, prepend=-1))
                 if len(some):
-                    prints[windows.text[some]] = np.minimum.reduceat(mix(windows.hash), some)
+                    hashes = mix(windows.hash)
+                    low[windows.text[some]] = np.minimum.reduceat(hashes, some)
+                    high[windows.text[some]] = np.maximum.reduceat(hashes, some)
                 n = np.fromiter(map(len, split), np.int64, len(split))
                 doc = np.repeat(np.arange(len(texts)), n)
                 line = hash_words([b" ".join(x) for t in split for x in t])
@@ -103,14 +107,22 @@ def _lines(documents: DataFrame, host: str) -> DataFrame:
                 first = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | np.append(True, line[1:] != line[:-1])[: len(line)])
                 if len(first):
                     doc, line, words = doc[first], line[first], np.add.reduceat(words, first)
-                    columns = [ids[doc], hosts[doc], line.view(np.int64), words, prints[doc].view(np.int64)]
-                    yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "host", "line", "words", "print"])
+                    columns = [ids[doc], hosts[doc], line.view(np.int64), words, low[doc].view(np.int64), high[doc].view(np.int64)]
+                    yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "host", "line", "words", "low", "high"])
 
-    schema = "doc_id long, host string, line long, words long, print long"
+    schema = "doc_id long, host string, line long, words long, low long, high long"
     named = documents.select("doc_id", "text", F.coalesce(F.col(f"`{host}`").cast("string"), F.lit("")).alias("host"))
     return named.mapInArrow(run, schema)
 
 
+def _count_documents(lines: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` and the number of different ``documents``, by the fingerprint that tells more of them apart."""
+    prints = F.stack(F.lit(2), F.lit(0), F.col("low"), F.lit(1), F.col("high")).alias("kind", "print")
+    # Distinct rows first, so that a line in very many documents is summed up task by task.
+    each = lines.select(*keys, prints).distinct()
+    return each.groupBy(*keys, "kind").agg(F.count("*").alias("documents")).groupBy(*keys).agg(F.max("documents").alias("documents"))
+
+
 def judge_quality(
     documents: DataFrame,
     *,
@@ -131,9 +143,8 @@ def judge_quality(
     if base_failed is None:
         base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     lines = _lines(documents, host)
-    # Two steps of counting, so that a line in very many documents is summed up task by task.
-    spread = lines.groupBy("host", "line", "print").agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.count("*").alias("in_documents"))
-    sizes = lines.groupBy("host", "print").agg(F.lit(1).alias("one")).groupBy("host").agg(F.count("*").alias("of_documents"))
+    spread = _count_documents(lines, "host", "line").withColumnRenamed("documents", "in_documents")
+    sizes = _count_documents(lines, "host").withColumnRenamed("documents", "of_documents")
     frequent = (
         spread.where(F.col("in_documents") > min_documents)
         .join(sizes, "host")
