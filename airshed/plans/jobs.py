@@ -3,7 +3,7 @@
 Every job has the signature ``job(spark, tables_dir) -> DataFrame`` where
 ``tables_dir`` holds ``aqi.parquet``, ``idsp.parquet``, ``vahan.parquet``
 and ``population_projection.parquet``.  Jobs that keep state (ingest,
-upserts, the report run) write under the session's checkpoint folder.
+upserts, the report run) write under the folder that ``work_dir`` names.
 """
 
 from __future__ import annotations
@@ -17,8 +17,8 @@ from airshed.plans import analyses as A
 from airshed.plans import explore as E
 from airshed.plans import reports as R
 from airshed.sources import ingest
-from airshed.sources.store import publish, read_published, work_dir
-from airshed.sources.tables import load_tables, read_raw, table_path
+from airshed.sources.store import files_tag, publish, read_published, work_dir
+from airshed.sources.tables import TABLES, load_tables, read_raw, table_path
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -380,10 +380,14 @@ def idsp_outbreak_upsert(spark, tables_dir):
 
 
 def market_fit_report_run(spark, tables_dir):
-    """Write the ten market-fit analyses once each, resuming after a stop."""
+    """Write the ten market-fit analyses once each, resuming after a stop.
+
+    Changed tables start a new run.
+    """
     from airshed.plans.report_run import ANALYSES, run_reports
 
-    root = run_root(spark, tables_dir, "market_fit_report")
+    inputs = files_tag(spark, *(table_path(tables_dir, t) for t in TABLES))
+    root = f"{run_root(spark, tables_dir, 'market_fit_report')}/{inputs}"
     return run_reports(spark, tables_dir, root, {n: globals()[n] for n in ANALYSES})
 
 
@@ -471,7 +475,7 @@ def purifier_season_calendar(spark, tables_dir):
 
 def register_tables(spark, tables_dir):
     """Register the four raw tables as views and count their rows with SQL."""
-    from airshed.sources.tables import TABLES, register_tables as register
+    from airshed.sources.tables import register_tables as register
 
     register(load_tables(spark, tables_dir))
     return spark.sql(

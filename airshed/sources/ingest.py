@@ -3,8 +3,7 @@
 Each ``*_checked`` function adds the parsed columns and an array of reasons
 why a row cannot be used.  ``split`` turns that into the typed table (rows
 without reasons, reason column dropped) and the quarantine (rows with at
-least one reason).  Both come from one pass over the input, and together
-they hold every input row exactly once.
+least one reason).  Together they hold every input row exactly once.
 """
 
 from __future__ import annotations
@@ -147,15 +146,10 @@ def population_valid(population: DataFrame) -> DataFrame:
 def write_ingest(checked: DataFrame, columns: tuple[str, ...], root: str, name: str) -> dict[str, int]:
     """Publish the typed table and its quarantine as new versions.
 
-    The checked input is persisted once so both outputs come from a single
-    read of the raw files.  A rerun publishes new versions, which replace
-    the previous ones for every reader.
+    Each output reads the raw files itself: a second scan costs less than
+    keeping the whole table on the executors' disks.  A rerun publishes new
+    versions, which replace the previous ones for every reader.
     """
-    checked = checked.persist()
-    try:
-        valid, quarantine = split(checked, columns)
-        rows = publish(valid, root, name)
-        quarantined = publish(quarantine, root, f"{name}_quarantine")
-    finally:
-        checked.unpersist()
-    return {"rows": rows, "quarantined": quarantined}
+    valid, quarantine = split(checked, columns)
+    rows = publish(valid, root, name)
+    return {"rows": rows, "quarantined": publish(quarantine, root, f"{name}_quarantine")}

@@ -56,12 +56,18 @@ VERSION_COLUMN = "v"
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder on shared storage for job outputs and checkpoints.
 
-    Uses the session's ``spark.checkpoint.dir``.  Only a local session
-    without that setting gets a fresh private temporary folder, which is
-    then also installed as its checkpoint directory.
+    Uses ``spark.airshed.output.dir``, else ``spark.checkpoint.dir`` as it was
+    set, so that a later session finds what an earlier one stored (Spark's own
+    checkpoint folder below it is new in each session).  Only a local session
+    without either gets a fresh private temporary folder, which is then
+    also installed as its checkpoint directory.
     """
     sc = spark.sparkContext
-    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    base = (
+        spark.conf.get("spark.airshed.output.dir", None)
+        or sc.getConf().get("spark.checkpoint.dir")
+        or sc.getCheckpointDir()
+    )
     if not base:
         if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
@@ -73,6 +79,16 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return os.path.join(base, *parts) if parts else base
 
 
+def files_tag(spark: SparkSession, *paths: str) -> str:
+    """A short hash of the names, sizes and times of all files in ``paths``.
+
+    Only the files' listing is read, not their content.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
+    each = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    return f"{int(files.agg(F.sum(each)).first()[0] or 0) & (1 << 64) - 1:016x}"
+
+
 def _new_version() -> str:
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 

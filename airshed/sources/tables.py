@@ -98,6 +98,10 @@ def bind_by_name(df: DataFrame, schema: StructType) -> DataFrame:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
         elif df.schema[src].dataType == field.dataType:
             cols.append(F.col(src).alias(field.name))
+        elif df.schema[src].dataType == StringType() and field.dataType in (IntegerType(), LongType()):
+            # Exported files often write whole numbers as "12.0".
+            number = F.col(src).try_cast("decimal(38,6)")
+            cols.append(F.when(number == F.floor(number), number).try_cast(field.dataType).alias(field.name))
         else:
             cols.append(F.col(src).try_cast(field.dataType).alias(field.name))
     return df.select(*cols)

@@ -56,6 +56,18 @@ def test_sample_is_reproducible_and_bounded(aqi):
         assert lo <= got.get(s, 0) <= hi
 
 
+def test_sample_does_not_depend_on_file_splits(spark, aqi):
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    whole = explore.aqi_stratified_sample(aqi).collect()
+    try:
+        spark.conf.set(key, "64k")
+        split = explore.aqi_stratified_sample(aqi).collect()
+    finally:
+        spark.conf.set(key, before)
+    assert whole and sorted(map(str, whole)) == sorted(map(str, split))
+
+
 def test_cluster_laws(aqi):
     out = clusters.seasonal_clusters(aqi, k=6)
     prof = clusters.monthly_profiles(aqi)

@@ -84,3 +84,11 @@ def test_ingest_rerun_replaces_output(spark, sf0001, scratch):
     assert first == second
     assert first["rows"] + first["quarantined"] == idsp.count()
     assert read_published(spark, scratch, "idsp").count() == first["rows"]
+
+
+def test_whole_numbers_with_decimals_load_as_integers(spark):
+    from airshed.sources.tables import VAHAN_RAW, bind_by_name
+
+    raw = spark.createDataFrame([("2025.0", "1", "12.0"), ("2025", "x", "12.5"), ("1e3", None, "")], "year string, month string, value string")
+    rows = bind_by_name(raw, VAHAN_RAW).select("year", "month", "value").collect()
+    assert [tuple(r) for r in rows] == [(2025, 1, 12), (2025, None, None), (1000, None, None)]
