@@ -46,11 +46,12 @@ def _centroids(assigned: DataFrame, k: int, previous: list[list[float]]) -> list
     return [found.get(j, previous[j]) for j in range(k)]
 
 
-def seasonal_clusters(aqi: DataFrame, k: int = 6, seed: int = 7, max_refine: int = 50) -> DataFrame:
+def seasonal_clusters(aqi: DataFrame, k: int = 6, seed: int = 7, max_refine: int = 1000) -> DataFrame:
     """Assign each fully-profiled area to one of ``k`` seasonal clusters.
 
     Returns ``area``, ``cluster`` (0..k-1, numbered by ascending centroid
-    mean) and ``distance`` to the own centroid.
+    mean) and ``distance`` to the own centroid.  Refinement ends when no area
+    changes cluster; it is an error if that takes over ``max_refine`` passes.
     """
     profiles = monthly_profiles(aqi).persist()
     try:
@@ -62,9 +63,13 @@ def seasonal_clusters(aqi: DataFrame, k: int = 6, seed: int = 7, max_refine: int
         for _ in range(max_refine):
             assigned = profiles.withColumn("_n", _nearest(centers)).withColumn("cluster", F.col("_n.j"))
             updated = _centroids(assigned, k, centers)
-            if updated == centers:
-                break
+            moved = profiles.where(_nearest(centers)["j"] != _nearest(updated)["j"]).limit(1).count()
             centers = updated
+            if not moved:
+                assigned = profiles.withColumn("_n", _nearest(centers)).withColumn("cluster", F.col("_n.j"))
+                break
+        else:
+            raise RuntimeError(f"areas still change cluster after {max_refine} passes")
         order = sorted(range(k), key=lambda j: (sum(centers[j]) / len(FEATURES), j))
         renumber = F.create_map(*[x for new, old in enumerate(order) for x in (F.lit(old), F.lit(new))])
         return assigned.select(

@@ -19,9 +19,11 @@ CANDIDATES = ("seasonal_naive", "climatology", "climatology_level", "naive_drift
 
 
 def monthly_history(aqi: DataFrame) -> DataFrame:
-    """Mean non-NULL index per (state, month index); index = year * 12 + month - 1."""
+    """Mean non-NULL index per (non-NULL state, month index); index = year * 12 + month - 1."""
     d = parse_date("date", aqi.schema["date"].dataType)
-    rows = aqi.withColumn("_d", d).where(F.col("aqi_value").isNotNull() & F.col("_d").isNotNull())
+    rows = aqi.withColumn("_d", d).where(
+        F.col("state").isNotNull() & F.col("aqi_value").isNotNull() & F.col("_d").isNotNull()
+    )
     return rows.groupBy("state", (F.year("_d") * 12 + F.month("_d") - 1).alias("idx")).agg(
         F.avg("aqi_value").alias("y")
     )

@@ -54,7 +54,10 @@ def aqi_stratified_sample(aqi: DataFrame, fraction: float = 0.01, seed: int = 20
     """A seeded Bernoulli sample keeping each row with probability ``fraction``.
 
     Every state is sampled at the same rate, so the sample is stratified by
-    state in expectation; rows are returned unchanged.  The same seed and
-    input files give the same sample.
+    state in expectation; rows are returned unchanged.  A row is drawn by a
+    hash of the seed and its place in its Parquet file, so the same seed and
+    files give the same sample however Spark splits them.
     """
-    return aqi.where(F.rand(seed) < F.lit(fraction))
+    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    drawn = F.shiftrightunsigned(place, 11) / F.lit(float(1 << 53))
+    return aqi.where(drawn < F.lit(fraction))
