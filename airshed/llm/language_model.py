@@ -6,6 +6,9 @@ already ruled out are excluded.  The trie of contexts is counted over all traini
 hold under one in ``2**21`` of all bytes are left to their shorter contexts, so the model has at
 most ``2**21`` nodes per order however large the corpus is.
 
+Above the trie stand whole words, with an escape to the trie for words that training lacks, and the
+words and word pairs of the text itself, learned while it is read.
+
 A text's words repeat, and so do those of other texts.  Texts are therefore scored in blocks: each
 block works out its distinct words once.  How often the corpus has a word, for the unigram baseline,
 is asked and answered in arrays of hashes, one per block and part of the hash range.
@@ -32,6 +35,8 @@ _LEAST_SHARE = 2.0**-21
 _BLOCK_BYTES = 8 << 20
 _PART_WORDS = 500_000
 _COUNTED_WORDS = 300_000
+#: How many of a text's own words, and of the words after one of them, weigh as much as what was known before.
+_TRUST_TRAINED, _TRUST_WORDS = 1000.0, 30.0
 #: The end of a text, as a word that no text can contain.
 END = b"\n"
 _BYTE = np.uint64(256)
@@ -160,6 +165,31 @@ def train(texts: DataFrame) -> PartialMatching:
     return PartialMatching(tables)
 
 
+def _earlier(values: np.ndarray) -> np.ndarray:
+    """How often each value occurs before its place."""
+    order = np.argsort(values, kind="stable")
+    first = np.flatnonzero(np.diff(values[order], prepend=-1))
+    out = np.empty(len(values), np.int64)
+    out[order] = np.arange(len(values)) - np.repeat(first, np.diff(first, append=len(values)))
+    return out
+
+
+def adapt(words: np.ndarray, cost: np.ndarray) -> float:
+    """log10 probability of a text that is learned from while it is read.
+
+    ``words`` numbers the text's words from 0, ``cost`` has each one's log10 probability under the
+    trained model.  A word is expected after the word before it as earlier in the text, else as
+    often as earlier in the text, else as the trained model has it.
+    """
+    before = np.append(0, words[:-1] + 1)
+    pair = before * (int(words.max()) + 1) + words
+    chance = cost * math.log(10)
+    with np.errstate(divide="ignore"):
+        for seen, of, trust in ((words, np.arange(len(words)), _TRUST_TRAINED), (pair, _earlier(before), _TRUST_WORDS)):
+            chance = np.logaddexp(np.log(_earlier(seen)), math.log(trust) + chance) - np.log(of + trust)
+    return float(chance.sum()) / math.log(10)
+
+
 def _block_words(table: pa.Table) -> tuple[list[list[bytes]], list[bytes], np.ndarray]:
     """Each text's words with its end, the block's distinct words in order of their hash, and the hashes."""
     texts = [[*(t or b"").lower().split(), END] for t in table["text"].cast(pa.large_binary()).to_pylist()]
@@ -232,11 +262,15 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
         count = np.concatenate([np.frombuffer(n, np.int64) for _, n in parts])
         base = np.log10((count + 1) / (tokens + kinds + 1))
         own = np.concatenate([model.score_words(words[i : i + 100_000]) for i in range(0, len(words), 100_000)])
+        if tokens:
+            # The whole word is the longest context; words that training lacks escape to the trie.
+            with np.errstate(divide="ignore"):
+                own = np.logaddexp(np.log(count), math.log(kinds) + own * math.log(10)) / math.log(10) - math.log10(tokens + kinds)
         index = {w: i for i, w in enumerate(words)}
         sums = np.zeros((3, len(texts)))
         for i, text in enumerate(texts):
             at = np.fromiter(map(index.__getitem__, text), np.int64, len(text))
-            sums[:, i] = np.count_nonzero(count[at]), base[at].sum(), own[at].sum()
+            sums[:, i] = np.count_nonzero(count[at]), base[at].sum(), adapt(at, own[at])
         return pa.table(
             {
                 "doc_id": texts_of["doc_id"],

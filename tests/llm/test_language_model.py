@@ -1,13 +1,15 @@
 """The baseline against plain counting; the model against what probabilities must satisfy."""
 
+import itertools
 import math
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.llm.language_model import score_texts, train
+from airshed.llm.language_model import adapt, score_texts, train
 
 SCHEMA = "doc_id long, text string, score long"
 
@@ -44,6 +46,13 @@ def test_model_is_a_probability_and_prefers_its_language(spark):
     assert known > similar > strange
 
 
+def test_adaptive_chances_sum_to_one():
+    cost = np.log10([0.5, 0.3, 0.2])
+    texts = [np.array(t) for t in itertools.product(range(3), repeat=4)]
+    assert sum(10 ** adapt(t, cost[t]) for t in texts) == pytest.approx(1)
+    assert adapt(np.array([1, 2, 1, 2]), cost[[1, 2, 1, 2]]) > cost[[1, 2, 1, 2]].sum()
+
+
 def test_without_training_texts_or_rows(spark):
     rows = spark.createDataFrame([(1, "a b", 0)], SCHEMA)
     row = score_texts(rows, F.lit(True)).first()
