@@ -2,7 +2,7 @@
 
 Menus, cookie notices and licence lines recur in many documents of one host.  Each normalised
 line is hashed and the distinct documents that contain it are counted per host; lines above a
-limit are boilerplate.  A document whose own words are mostly boilerplate is rejected.
+limit are boilerplate and removed.  A document whose words are mostly boilerplate is rejected.
 
 Copies of one text are not independent evidence: every line of a page that was crawled a
 thousand times recurs a thousand times.  Documents therefore count once per fingerprint, the
@@ -14,13 +14,16 @@ fingerprint, and the greater of the two counts holds.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence, Set
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from airshed.llm.storage import stored
 from airshed.llm.words import hash_words, mix, text_slices, word_windows
 
 _SYMBOLS = b"#*$%&|<>"
@@ -28,8 +31,11 @@ _NOT_SYMBOLS = bytes(set(range(256)) - set(_SYMBOLS))
 _SPACES = b" \t\n\r\x0b\x0c"
 _CONTINUATION = bytes(range(0x80, 0xC0))
 _DIGITS = re.compile(rb"[0-9]+")
+#: Boilerplate lines that are sent to the scan of the texts; more are joined to the documents by a shuffle.
+_SENT_LINES = 1_000_000
 
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
+_NAMES = STATISTICS.replace(" long", "").split(", ")
 
 
 def _statistics(texts: list[bytes], words: list[list[bytes]], lines: list[list[bytes]]) -> dict[str, np.ndarray]:
@@ -75,12 +81,66 @@ def text_statistics(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_slices(batch):
-                found = _statistics(texts, [t.lower().split() for t in texts], [t.split(b"\n") for t in texts])
-                yield pa.record_batch([rows.column("doc_id"), *map(pa.array, found.values())], ["doc_id", *found])
+                yield pa.record_batch([rows.column("doc_id"), *_measured(texts).values()], ["doc_id", *_NAMES])
 
     return documents.select("doc_id", "text").mapInArrow(run, "doc_id long, " + STATISTICS)
 
 
+def _measured(texts: list[bytes]) -> dict[str, pa.Array]:
+    found = _statistics(texts, [t.lower().split() for t in texts], [t.split(b"\n") for t in texts])
+    return {name: pa.array(found[name]) for name in _NAMES}
+
+
+def _normalised(text: bytes) -> list[list[bytes]]:
+    """The words of each line in lower case, with every number as 0."""
+    return [_DIGITS.sub(b"0", x).split() for x in text.lower().split(b"\n")]
+
+
+def _remove_lines(texts: list[bytes], boilerplate: list[Set[int]]) -> dict[int, tuple[bytes, int]]:
+    """Each text that has lines whose hash is in its set: what is left of it, and the number of words removed."""
+    some = [i for i, lines in enumerate(boilerplate) if lines]
+    split = [_normalised(texts[i]) for i in some]
+    hashes = iter(hash_words([b" ".join(x) for lines in split for x in lines]).view(np.int64).tolist())
+    out = {}
+    for i, lines in zip(some, split):
+        gone = [h in boilerplate[i] for h in islice(hashes, len(lines))]
+        if any(gone):
+            left = b"\n".join(x for x, g in zip(texts[i].split(b"\n"), gone) if not g)
+            out[i] = left, sum(len(x) for x, g in zip(lines, gone) if g)
+    return out
+
+
+def _measure_and_clean(documents: DataFrame, of_host: dict[str, Set[int]] | None) -> DataFrame:
+    """``documents`` with the columns of ``STATISTICS`` and boilerplate_words, and ``text`` without boilerplate lines.
+
+    The column ``boilerplate`` has the host's name, to be looked up in ``of_host``, or else the lines' hashes.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, texts in text_slices(batch):
+                columns = dict(zip(rows.schema.names, rows.columns)) | _measured(texts)
+                known = columns.pop("boilerplate").to_pylist()
+                found = _remove_lines(texts, [set(k or ()) if of_host is None else of_host.get(k, frozenset()) for k in known])
+                words = np.zeros(len(texts), np.int64)
+                if found:
+                    cleaned = columns["text"].cast(pa.large_binary()).to_pylist()
+                    for i, (left, n) in found.items():
+                        cleaned[i], words[i] = left, n
+                    columns["text"] = pa.array(cleaned, pa.large_binary()).cast(rows.schema.field("text").type)
+                columns["boilerplate_words"] = pa.array(words)
+                yield pa.record_batch(list(columns.values()), list(columns))
+
+    schema = StructType([f for f in documents.schema if f.name != "boilerplate"])
+    for name in (*_NAMES, "boilerplate_words"):
+        schema = schema.add(name, "long")
+    return documents.mapInArrow(run, schema)
+
+
+def _host(column: str) -> Column:
+    return F.coalesce(F.col(f"`{column}`").cast("string"), F.lit(""))
+
+
 def _lines(documents: DataFrame, host: str) -> DataFrame:
     """(doc_id, host, line, words, low, high): each distinct normalised line of a document, and the document's fingerprints."""
 
@@ -89,8 +149,7 @@ def _lines(documents: DataFrame, host: str) -> DataFrame:
             for rows, texts in text_slices(batch):
                 ids = rows.column("doc_id").to_numpy(zero_copy_only=False)
                 hosts = rows.column("host").to_numpy(zero_copy_only=False)
-                split = [[_DIGITS.sub(b"0", x).split() for x in t.lower().split(b"\n")] for t in texts]
-                split = [[x for x in doc if x] for doc in split]
+                split = [[x for x in _normalised(t) if x] for t in texts]
                 windows = word_windows([[w for x in doc for w in x] for doc in split], 5)
                 low, high = np.zeros((2, len(texts)), np.uint64)
                 some = np.flatnonzero(np.diff(windows.text, prepend=-1))
@@ -111,7 +170,7 @@ def _lines(documents: DataFrame, host: str) -> DataFrame:
                     yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "host", "line", "words", "low", "high"])
 
     schema = "doc_id long, host string, line long, words long, low long, high long"
-    named = documents.select("doc_id", "text", F.coalesce(F.col(f"`{host}`").cast("string"), F.lit("")).alias("host"))
+    named = documents.select("doc_id", "text", _host(host).alias("host"))
     return named.mapInArrow(run, schema)
 
 
@@ -131,34 +190,40 @@ def judge_quality(
     min_documents: int = 30,
     max_share: float = 0.002,
     min_own_words: float = 0.3,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
-    """Statistics and verdict (base_failed, kept) for each row of ``documents`` (doc_id, text, ``host``).
+    """Statistics, verdict (base_failed, kept) and cleaned text for each row of ``documents`` (doc_id, text, ``host``).
 
     A line is boilerplate when more than ``min_documents`` distinct documents of its host contain
     it, and more than ``max_share`` of them.  A document is kept unless ``base_failed`` (by default:
     under 50 words, or over half of its words inside repeated three-word windows) or fewer than
     ``min_own_words`` of its words stand outside boilerplate.  Null hosts are one host.  Null and
-    empty texts have no words and fail.  Repeated rows get equal verdicts.  Extra columns are ignored.
+    empty texts have no words and fail.  Repeated rows get equal verdicts.
+
+    ``text`` comes back without its boilerplate lines; the statistics and the verdict are those of the
+    whole text.  Columns named in ``carried`` come back as they are; others are ignored.
     """
     if base_failed is None:
         base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     lines = _lines(documents, host)
     spread = _count_documents(lines, "host", "line").withColumnRenamed("documents", "in_documents")
     sizes = _count_documents(lines, "host").withColumnRenamed("documents", "of_documents")
-    frequent = (
+    frequent = stored(
         spread.where(F.col("in_documents") > min_documents)
         .join(sizes, "host")
         .where(F.col("in_documents") > max_share * F.col("of_documents"))
         .select("host", "line")
     )
-    removed = (
-        lines.join(frequent, ["host", "line"])
-        .groupBy("doc_id", "line")
-        .agg(F.max("words").alias("words"))
-        .groupBy("doc_id")
-        .agg(F.sum("words").alias("boilerplate_words"))
-    )
-    judged = text_statistics(documents).join(removed, "doc_id", "left").withColumn("boilerplate_words", F.coalesce("boilerplate_words", F.lit(0)))
+    if frequent.count() <= _SENT_LINES:
+        of_host: dict[str, set[int]] | None = {}
+        for name, line in frequent.toPandas().itertuples(index=False):
+            of_host.setdefault(name, set()).add(line)
+        rows = documents.select("doc_id", "text", *carried, _host(host).alias("boilerplate"))
+    else:
+        of_host = None
+        removed = lines.join(frequent, ["host", "line"]).groupBy("doc_id").agg(F.collect_set("line").alias("boilerplate"))
+        rows = documents.select("doc_id", "text", *carried).join(removed, "doc_id", "left")
+    judged = _measure_and_clean(rows, of_host)
     own = F.col("n_words") - F.col("boilerplate_words")
     kept = ~base_failed & (own >= min_own_words * F.col("n_words"))
-    return judged.select("doc_id", *STATISTICS.replace(" long", "").split(", "), base_failed.alias("base_failed"), kept.alias("kept"), "boilerplate_words")
+    return judged.select("doc_id", *_NAMES, base_failed.alias("base_failed"), kept.alias("kept"), "boilerplate_words", "text", *carried)

@@ -74,7 +74,7 @@ def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document's text statistics and whether it is worth keeping."""
+    """Every document's text statistics, whether it is worth keeping, and its text without boilerplate lines."""
     return quality_rules.judge_quality(_table(spark, tables_dir, "documents"))
 
 

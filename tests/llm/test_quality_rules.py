@@ -4,6 +4,9 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
+from airshed.llm import quality_rules
 from airshed.llm.quality_rules import judge_quality, text_statistics
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -42,5 +45,19 @@ def test_depleted_documents_are_rejected(spark):
     assert {i for i, kept in found.items() if not kept} == {*range(500, 505), 602}
 
 
+@pytest.mark.parametrize("sent", [1000, 0])
+def test_boilerplate_lines_are_removed(spark, monkeypatch, sent):
+    monkeypatch.setattr(quality_rules, "_SENT_LINES", sent)
+    draw = random.Random(6)
+    fresh = lambda n: " ".join("".join(draw.choices("abcdefghij", k=7)) for _ in range(n))
+    own = {i: (fresh(60), "Ünd " + fresh(60)) for i in range(100)}
+    rows = [(i, f"{a}\n\nAccept  {i} Cookies\n{b}", "a", i) for i, (a, b) in own.items()]
+    rows += [(200, f"{fresh(60)}\naccept 7 cookies", "b", 200), (201, None, "a", 201)]
+    found = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, source string, extra long"), carried=["extra"]).collect()
+    texts = {i: f"{a}\n\n{b}" for i, (a, b) in own.items()} | {200: rows[100][1], 201: None}
+    assert {r["doc_id"]: r["text"] for r in found} == texts
+    assert all(r["extra"] == r["doc_id"] for r in found)
+
+
 def test_no_documents(spark):
     assert judge_quality(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
