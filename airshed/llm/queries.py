@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airshed.llm import chat_format, decontamination, html_text, language_model, mixing, ngram_join, quality_rules, toxicity, warc
+from airshed.llm import (
+    chat_format,
+    decontamination,
+    filter_audit,
+    html_text,
+    language_model,
+    mixing,
+    ngram_join,
+    periodic_runs,
+    quality_rules,
+    toxicity,
+    vector_search,
+    warc,
+)
 from airshed.llm import url_filters as urls
 from airshed.llm.storage import shared_folder
 
@@ -81,3 +94,31 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's main text."""
     return html_text.extract_pages(_table(spark, tables_dir, "pages"))
+
+
+def filter_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from the documents of each language, at each place of every order."""
+    return filter_audit.audit_filters(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "labels"))
+
+
+def nearest_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest other vectors of every vector whose id is divisible by 20."""
+    return vector_search.nearest_vectors(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0, k=20)
+
+
+def run_digests(documents: DataFrame) -> DataFrame:
+    """The number of periodic runs of each document, its longest one, and digests of all runs and of the text without repeats."""
+    found = periodic_runs.periodic_runs(documents)
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r["length"], -r["start"], -r["period"])))
+    listed = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    lines = F.array_join(F.transform(listed, lambda line: F.concat(line, F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.col2")).alias("start"),
+        F.col("longest.length"),
+        (-F.col("longest.col3")).alias("period"),
+        F.expr("1000 * longest.length div -longest.col3").alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
