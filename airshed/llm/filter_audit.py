@@ -3,7 +3,7 @@
 Two of the filters look at a document's words.  They come from a sparse matrix of documents by words:
 
 1. Shards of about equal size are counted into compressed sparse rows over the shard's own list of words.
-2. The lists are dealt over tasks by the words' hashes.  Each task merges its part of them and numbers the words,
+2. The lists are in the order of the words' hashes and dealt over tasks by ranges of them.  Each task merges its part of them and numbers the words,
    which gives a dictionary of the whole corpus that no task ever holds.
 3. The numbers go back to the shards that asked for them and replace their own ones.
 
@@ -32,7 +32,7 @@ from airshed.llm.storage import stored
 from airshed.llm.words import hash_words, text_slices
 
 #: Text in a shard of the matrix, in bytes; a longer text is a shard of its own.
-_SHARD_BYTES = 8 << 20
+_SHARD_BYTES = 1 << 20
 #: Words that one task numbers, on average, counting each once for every shard that has it.
 _PART_WORDS = 500_000
 _CONTINUATION = bytes(range(0x80, 0xC0))
@@ -60,7 +60,7 @@ def _one_row(values: np.ndarray | pa.Array | list[bytes]) -> pa.Array:
 
 
 def _count_words(documents: DataFrame, part: str) -> DataFrame:
-    """The shards with 32-bit ``columns`` that number the shard's own ``words``, and their number ``n``."""
+    """The shards with ``columns`` that number the shard's own ``words``, which are ``n``, in 16 bits if these suffice."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard = TaskContext.get().partitionId() << 32
@@ -69,14 +69,18 @@ def _count_words(documents: DataFrame, part: str) -> DataFrame:
                 split = [t.split() for t in texts]
                 codes, words = pd.factorize(_objects([w for doc in split for w in doc]))
                 row = np.repeat(np.arange(len(split)), np.fromiter(map(len, split), np.int64, len(split)))
-                width = max(len(words), 1)
+                by_hash = np.argsort(hash_words(words))
+                place = np.empty(len(words), np.int64)
+                place[by_hash] = np.arange(len(words))
+                codes, width = place[codes], max(len(words), 1)
                 entries, counts = np.unique(row * width + codes, return_counts=True)
                 indptr = np.searchsorted(entries, np.arange(len(split) + 1) * width)
                 measures = [
                     np.fromiter((len(t.translate(None, others)) for t in texts), np.int64, len(texts))
                     for others in (_CONTINUATION, _NOT_CAPITALS, _NOT_SYMBOLS)
                 ]
-                matrix = [a.astype(np.int32).tobytes() for a in (indptr, entries % width, counts)]
+                small = np.uint16 if width <= 1 << 16 else np.int32
+                matrix = [a.astype(t).tobytes() for a, t in ((indptr, np.int32), (entries % width, small), (counts, np.int32))]
                 yield pa.record_batch(
                     [
                         pa.array([shard]),
@@ -84,7 +88,7 @@ def _count_words(documents: DataFrame, part: str) -> DataFrame:
                         _one_row(rows.column("part")),
                         *map(_one_row, measures),
                         _one_row([blake2b(t, digest_size=16).digest() for t in texts]),
-                        *(pa.array([a]) for a in (*matrix, b" ".join(words), len(words))),
+                        *(pa.array([a]) for a in (*matrix, b" ".join(words[by_hash]), len(words))),
                     ],
                     names,
                 )
@@ -110,36 +114,29 @@ def word_matrix(documents: DataFrame, part: str = "lang") -> DataFrame:
         for batch in batches:
             for shard, listed in zip(batch.column("shard").to_pylist(), batch.column("words").to_pylist()):
                 words = _objects(listed.split())
-                part = (hash_words(words) % np.uint64(tasks)).astype(np.int32)
-                order = np.argsort(part, kind="stable")
-                cut = np.flatnonzero(np.diff(part[order], prepend=-1))
-                at = np.split(order.astype(np.int32), cut[1:]) if len(cut) else []
-                yield pa.record_batch(
-                    [
-                        pa.array(part[order][cut]),
-                        pa.array(np.full(len(at), shard)),
-                        pa.array([a.tobytes() for a in at], pa.binary()),
-                        pa.array([b" ".join(words[a]) for a in at], pa.binary()),
-                    ],
-                    ["part", "shard", "at", "words"],
-                )
+                part = ((hash_words(words) >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)).astype(np.int32)
+                cut = np.flatnonzero(np.diff(part, prepend=-1))
+                lists = [b" ".join(words[i:j]) for i, j in zip(cut, [*cut[1:], len(words)])]
+                columns = [pa.array(part[cut]), pa.array(np.full(len(cut), shard)), pa.array(lists, pa.binary())]
+                yield pa.record_batch(columns, ["part", "shard", "words"])
 
     def number(table: pa.Table) -> pa.Table:
         lists = [listed.split() for listed in table["words"].to_pylist()]
         # In order of the words, so that a task that is run again gives the same numbers.
         codes, _ = pd.factorize(_objects([w for words in lists for w in words]), sort=True)
-        ids = np.split((table["part"][0].as_py() << 32) + codes.astype(np.int64), np.cumsum([len(x) for x in lists])[:-1])
-        return pa.table({"shard": table["shard"], "at": table["at"], "ids": pa.array([i.tobytes() for i in ids], pa.binary())})
+        ids = np.split(codes.astype(np.int32), np.cumsum([len(x) for x in lists])[:-1])
+        return pa.table({"part": table["part"], "shard": table["shard"], "ids": pa.array([i.tobytes() for i in ids], pa.binary())})
 
     def encode(shard: pa.Table, answers: pa.Table) -> pa.Table:
-        at, ids = (np.frombuffer(b"".join(answers[c].to_pylist()), t) for c, t in (("at", np.int32), ("ids", np.int64)))
-        numbers = np.empty(len(ids), np.int64)
-        numbers[at] = ids
-        columns = [numbers[np.frombuffer(c, np.int32)].tobytes() for c in shard["columns"].to_pylist()]
+        answers = answers.sort_by("part")
+        lists = [np.frombuffer(ids, np.int32).astype(np.int64) for ids in answers["ids"].to_pylist()]
+        numbers = np.concatenate([np.zeros(0, np.int64), *((part << 32) + ids for part, ids in zip(answers["part"].to_pylist(), lists))])
+        small = np.uint16 if len(numbers) <= 1 << 16 else np.int32
+        columns = [numbers[np.frombuffer(c, small)].tobytes() for c in shard["columns"].to_pylist()]
         return shard.set_column(shard.schema.get_field_index("columns"), "columns", pa.array(columns, pa.binary()))
 
-    asked = shards.select("shard", "words").mapInArrow(ask, "part int, shard long, at binary, words binary")
-    answers = asked.groupBy("part").applyInArrow(number, "shard long, at binary, ids binary")
+    asked = shards.select("shard", "words").mapInArrow(ask, "part int, shard long, words binary")
+    answers = asked.groupBy("part").applyInArrow(number, "part int, shard long, ids binary")
     return shards.drop("words", "n").groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(encode, SHARD)
 
 

@@ -48,10 +48,10 @@ def _by_hand(rows, labels):
     return out
 
 
-@pytest.mark.parametrize("shard_bytes", [2_000, 1 << 20])
-def test_every_order(spark, monkeypatch, shard_bytes):
+@pytest.mark.parametrize(("shard_bytes", "part_words"), [(2_000, 100), (1 << 20, 1 << 20)])
+def test_every_order(spark, monkeypatch, shard_bytes, part_words):
     monkeypatch.setattr(filter_audit, "_SHARD_BYTES", shard_bytes)
-    monkeypatch.setattr(filter_audit, "_PART_WORDS", 100)
+    monkeypatch.setattr(filter_audit, "_PART_WORDS", part_words)
     draw = random.Random(7)
     words = [f"{a}{b}" for a in "abcdefghÉ" for b in "ijklmnopqrstuvwxyz🙂"]
     rows = []
