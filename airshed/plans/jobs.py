@@ -9,14 +9,16 @@ upserts, the report run) write under the folder that ``work_dir`` names.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from airshed.operators import current
 from airshed.plans import analyses as A
 from airshed.plans import explore as E
+from airshed.plans import health_events, revisions
 from airshed.plans import reports as R
-from airshed.sources import ingest
+from airshed.sources import ingest, spellings
 from airshed.sources.store import files_tag, publish, read_published, work_dir
 from airshed.sources.tables import TABLES, load_tables, read_raw, table_path
 
@@ -395,8 +397,6 @@ def market_fit_report_run(spark, tables_dir):
 
 
 def _model_dir(spark, tables_dir, name):
-    import uuid
-
     return f"{run_root(spark, tables_dir, 'models')}/{name}/{uuid.uuid4().hex[:12]}"
 
 
@@ -470,9 +470,30 @@ def purifier_season_calendar(spark, tables_dir):
     return R.purifier_season_calendar(_aqi(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- outbreaks and revisions
+
+
+def aqi_figure_revisions(spark, tables_dir):
+    return revisions.figure_revisions(_aqi(spark, tables_dir))
+
+
+def episode_health_followup(spark, tables_dir):
+    return health_events.episode_health_followup(_aqi(spark, tables_dir), _idsp(spark, tables_dir))
+
+
+def outbreak_weekly_surges(spark, tables_dir):
+    return health_events.outbreak_weekly_surges(_idsp(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- tables by name
 
 
+def conform_state_names(spark, tables_dir):
+    """Write the four tables with one spelling per state, in a new folder; return all spellings found."""
+    folder = f"{run_root(spark, tables_dir, 'conformed')}/{uuid.uuid4().hex[:12]}"
+    return spellings.write_conformed(load_tables(spark, tables_dir), folder)
+
+
 def register_tables(spark, tables_dir):
     """Register the four raw tables as views and count their rows with SQL."""
     from airshed.sources.tables import register_tables as register
