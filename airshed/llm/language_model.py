@@ -1,17 +1,15 @@
 """Scoring texts by prediction by partial matching (PPM).
 
-A byte is predicted from the bytes before it in its word, longest known context first.  A byte that
-was never seen after a context costs an escape to the next shorter one, where the symbols
-already ruled out are excluded.  The trie of contexts is counted over all training texts; nodes that
-hold under one in ``2**21`` of all bytes are left to their shorter contexts, so the model has at
-most ``2**21`` nodes per order however large the corpus is.
-
-Above the trie stand whole words, with an escape to the trie for words that training lacks, and the
-words and word pairs of the text itself, learned while it is read.
-
-A text's words repeat, and so do those of other texts.  Texts are therefore scored in blocks: each
-block works out its distinct words once.  How often the corpus has a word, for the unigram baseline,
-is asked and answered in arrays of hashes, one per block and part of the hash range.
+A byte is predicted from the bytes before it, longest known context first.  A byte that was never seen after a
+context costs an escape to the next shorter one, where the symbols already ruled out are excluded.  Contexts
+reach over the spaces between words, and every context of the training texts counts.
+
+What a byte costs depends on nothing but itself and the ``_ORDER`` bytes before it.  Texts are scored in
+blocks, and each block asks for the cost of its distinct windows of that many bytes.  The windows are dealt over
+tasks by the last bytes of their context, so that a task holds the whole part of the trie that its windows
+need; only the contexts of up to two bytes, at most 256**3 numbers, go to every task.  The trie is never in one place.
+
+How often the corpus has a word, for the unigram baseline, is asked and answered in the same way.
 """
 
 from __future__ import annotations
@@ -23,35 +21,44 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.llm.storage import stored
-from airshed.llm.words import hash_words, text_slices
+from airshed.llm.words import hash_words, mix, text_slices
 
-#: Bytes before the predicted one; a context and its symbol fit in one 64-bit number.
+#: Bytes before the predicted one; a context, its symbol and a flag fit in one 64-bit number.
 _ORDER = 6
-_LEAST_SHARE = 2.0**-21
-_BLOCK_BYTES = 8 << 20
-_PART_WORDS = 500_000
-_COUNTED_WORDS = 300_000
-#: How many of a text's own words, and of the words after one of them, weigh as much as what was known before.
-_TRUST_TRAINED, _TRUST_WORDS = 1000.0, 30.0
+#: Longest context that every task knows.
+_SHARED_ORDER = 2
+_BLOCK_BYTES = 4 << 20
+#: Text per task that answers questions, on average.
+_PART_BYTES = 8 << 20
 #: The end of a text, as a word that no text can contain.
 END = b"\n"
 _BYTE = np.uint64(256)
+_WORDS, _WINDOWS = 0, 1
+
 
+def running_text(text: bytes) -> bytes:
+    """The text's words in lower case with single spaces, and its end."""
+    return b" ".join(text.lower().split()) + END
 
-def _contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of every word and the space after it: the last _ORDER + 1 bytes as a number, and the word's index."""
-    data = np.frombuffer(b"\0" * _ORDER + b"".join(w + b" " + b"\0" * _ORDER for w in words), np.uint8).astype(np.uint64)
-    size = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    word = np.repeat(np.arange(len(words)), size)
-    at = np.arange(len(word)) + _ORDER * (word + 1)
-    key = np.zeros(len(word), np.uint64)
-    for k in range(_ORDER, -1, -1):
-        key = key * _BYTE + data[at - k]
-    return key, word
+
+def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For every byte of every text: the last _ORDER + 1 bytes as a number, and the text's index.
+
+    Before a text stand zeros.
+    """
+    data = np.frombuffer(b"".join(b"\0" * _ORDER + t for t in texts), np.uint8)
+    size = np.fromiter(map(len, texts), np.int64, len(texts))
+    key = np.zeros(max(len(data) - _ORDER, 0), np.uint64)
+    for k in range(_ORDER + 1):
+        key *= _BYTE
+        key += data[k : k + len(key)]
+    text = np.repeat(np.arange(len(texts)), size)
+    return key[np.arange(len(text)) + _ORDER * text], text
 
 
 class _Level(NamedTuple):
@@ -105,11 +112,8 @@ class PartialMatching:
             self.levels.append(_Level(entries, count, alone, contexts, escape, next_total, next_escape))
             below = (entries, counts, contexts, n, kinds)
 
-    def score_words(self, words: list[bytes]) -> np.ndarray:
-        """log10 of each word's probability, with the space after it."""
-        if not words:
-            return np.zeros(0)
-        key, word = _contexts(words)
+    def score_windows(self, key: np.ndarray) -> np.ndarray:
+        """log10 of the probability of each window's last byte after the others."""
         cost = np.zeros(len(key))
         left = np.arange(len(key))
         # Total and escape at the next order, where a longer context is known.
@@ -129,74 +133,71 @@ class PartialMatching:
             ruled_out[:, left] = np.nan
             ruled_out[:, seen] = level.next_total[at], level.next_escape[at]
         cost[left] -= math.log10(256)
-        return np.bincount(word, cost, minlength=len(words))
+        return cost
 
 
-def _count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts: Counter[bytes] = Counter()
-
-    def flush() -> pa.RecordBatch:
-        key, word = _contexts(list(counts))
-        found, inverse = np.unique(key, return_inverse=True)
-        n = np.bincount(inverse, np.fromiter(counts.values(), np.int64, len(counts))[word], minlength=len(found))
-        counts.clear()
-        return pa.record_batch([pa.array(found.view(np.int64)), pa.array(n.astype(np.int64))], ["key", "n"])
-
-    for batch in batches:
-        for _, texts in text_slices(batch):
-            for text in texts:
-                counts.update(text.lower().split())
-                counts[END] += 1
-            if len(counts) > _COUNTED_WORDS:
-                yield flush()
-    if counts:
-        yield flush()
-
-
-def train(texts: DataFrame) -> PartialMatching:
-    """Count contexts over all of ``texts`` (column text; null counts as empty)."""
-    keys = stored(texts.select("text").mapInArrow(_count_contexts, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")))
-    least = math.ceil((keys.agg(F.sum("n")).first()[0] or 0) * _LEAST_SHARE)
+def _trie(key: np.ndarray, n: np.ndarray, orders: range) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(context and symbol, count) per order from windows and their counts."""
     tables = []
-    for order in range(_ORDER + 1):
-        short = F.col("key") % (1 << 8 * (order + 1))
-        rows = keys.groupBy(short.alias("key")).agg(F.sum("n").alias("n")).where(F.col("n") >= least).toPandas()
-        tables.append((rows["key"].to_numpy(np.int64).view(np.uint64), rows["n"].to_numpy(np.int64)))
-    return PartialMatching(tables)
-
-
-def _earlier(values: np.ndarray) -> np.ndarray:
-    """How often each value occurs before its place."""
-    order = np.argsort(values, kind="stable")
-    first = np.flatnonzero(np.diff(values[order], prepend=-1))
-    out = np.empty(len(values), np.int64)
-    out[order] = np.arange(len(values)) - np.repeat(first, np.diff(first, append=len(values)))
-    return out
+    for order in orders:
+        entries, at = np.unique(key % _BYTE ** np.uint64(order + 1), return_inverse=True)
+        tables.append((entries, np.bincount(at, n, len(entries))))
+    return tables
+
+
+def _distinct(key: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct windows in ascending order, and how often each occurs where ``learned`` is true."""
+    flagged = np.sort(key * np.uint64(2) + learned)
+    first = np.flatnonzero(np.append(True, flagged[1:] >> np.uint64(1) != flagged[:-1] >> np.uint64(1))[: len(flagged)])
+    counts = np.add.reduceat(flagged & np.uint64(1), first) if len(first) else np.zeros(0, np.uint64)
+    return flagged[first] >> np.uint64(1), counts.astype(np.uint32)
+
+
+def _blocks(rows: DataFrame) -> DataFrame:
+    """One row per block of texts, with the windows of up to _SHARED_ORDER + 1 bytes in what is learned from."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = TaskContext.get().partitionId() << 32
+        for batch in batches:
+            for found, texts in text_slices(batch, most_bytes=_BLOCK_BYTES):
+                running = [running_text(t) for t in texts]
+                held = found.column("held_out").to_pylist()
+                key, _ = _windows([t for t, out in zip(running, held) if not out])
+                short, n = np.unique(key % _BYTE ** np.uint64(_SHARED_ORDER + 1), return_counts=True)
+                yield pa.record_batch(
+                    [
+                        pa.array([block]),
+                        pa.array([found.column("doc_id").to_pylist()], pa.list_(pa.int64())),
+                        pa.array([held], pa.list_(pa.bool_())),
+                        pa.array([running], pa.list_(pa.binary())),
+                        pa.array([short.view(np.int64)]),
+                        pa.array([n]),
+                    ],
+                    ["block", "doc_id", "held_out", "texts", "short", "n"],
+                )
+                block += 1
 
+    schema = "block long, doc_id array<bigint>, held_out array<boolean>, texts array<binary>, short array<bigint>, n array<bigint>"
+    return rows.mapInArrow(run, schema)
 
-def adapt(words: np.ndarray, cost: np.ndarray) -> float:
-    """log10 probability of a text that is learned from while it is read.
 
-    ``words`` numbers the text's words from 0, ``cost`` has each one's log10 probability under the
-    trained model.  A word is expected after the word before it as earlier in the text, else as
-    often as earlier in the text, else as the trained model has it.
-    """
-    before = np.append(0, words[:-1] + 1)
-    pair = before * (int(words.max()) + 1) + words
-    chance = cost * math.log(10)
-    with np.errstate(divide="ignore"):
-        for seen, of, trust in ((words, np.arange(len(words)), _TRUST_TRAINED), (pair, _earlier(before), _TRUST_WORDS)):
-            chance = np.logaddexp(np.log(_earlier(seen)), math.log(trust) + chance) - np.log(of + trust)
-    return float(chance.sum()) / math.log(10)
-
-
-def _block_words(table: pa.Table) -> tuple[list[list[bytes]], list[bytes], np.ndarray]:
-    """Each text's words with its end, the block's distinct words in order of their hash, and the hashes."""
-    texts = [[*(t or b"").lower().split(), END] for t in table["text"].cast(pa.large_binary()).to_pylist()]
-    words = list(set().union(*texts))
+def _block_words(texts: list[bytes]) -> tuple[list[list[bytes]], list[bytes], np.ndarray]:
+    """Each text's words with its end, the distinct ones in order of their hash, and the hashes."""
+    split = [[*t.split(), END] for t in texts]
+    words = list(set().union(*split))
     hashes = hash_words(words)
     order = np.argsort(hashes, kind="stable")
-    return texts, [words[i] for i in order], hashes[order]
+    return split, [words[i] for i in order], hashes[order]
+
+
+def _parts(values: np.ndarray, parts: int) -> np.ndarray:
+    """Deal hashes over ``parts`` ranges."""
+    return ((values >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
+
+
+def _window_parts(key: np.ndarray, parts: int) -> np.ndarray:
+    """Windows that share the last _SHARED_ORDER + 1 bytes of their context go together."""
+    return _parts(mix(mix(key // _BYTE % _BYTE ** np.uint64(_SHARED_ORDER + 1) + np.uint64(1))), parts)
 
 
 def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
@@ -205,83 +206,99 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     The model learns from the rows where ``held_out`` is false.  Tokens are the words, A-Z lower-cased,
     and one end per text; null texts are empty.  n_known counts tokens that occur in training.
     base_score sums log10((count + 1) / (all tokens + different tokens + 1)); score is the model's log10
-    probability of the text, which spells unseen words out; the baseline gives every unseen word
-    the same small value, however many there are, so it isn't a probability and can be the higher one.
+    probability of the text, byte by byte with its end.  The baseline gives every unseen word the same small value,
+    however many there are, so it isn't a probability and can be the higher one.
     Repeated rows are scored alike.  Extra columns are ignored.
     """
     rows = documents.select("doc_id", "text", held_out.alias("held_out"))
-    model = train(rows.where("not held_out"))
-    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", F.octet_length("text")), F.lit(1 + size // _BLOCK_BYTES)))
-    width = 2**64 // (1 + size // 8 // _PART_WORDS) + 1
-
-    def ask(table: pa.Table) -> pa.Table:
-        texts, words, hashes = _block_words(table)
-        held = table["held_out"].to_pylist()
-        counts: Counter[bytes] = Counter()
-        for text, out in zip(texts, held):
-            if not out:
-                counts.update(text)
-        n = np.fromiter(map(counts.__getitem__, words), np.int64, len(words))
-        part = (hashes // np.uint64(width)).astype(np.int64) if width < 2**64 else np.zeros(len(hashes), np.int64)
-        cut = np.flatnonzero(np.diff(part, prepend=-1))
-        spans = list(zip(cut, [*cut[1:], len(words)]))
-        return pa.table(
-            {
-                "block": pa.array([table["block"][0].as_py()] * len(spans), pa.int64()),
-                "part": pa.array([int(part[i]) for i, _ in spans], pa.int64()),
-                "h": pa.array([hashes[i:j].tobytes() for i, j in spans], pa.binary()),
-                "n": pa.array([n[i:j].astype(np.uint32).tobytes() for i, j in spans], pa.binary()),
-            }
-        )
+    blocks = stored(_blocks(rows))
+    short = blocks.select(F.explode(F.arrays_zip("short", "n")).alias("at")).groupBy("at.short").agg(F.sum("at.n").alias("n")).toPandas()
+    shared = _trie(short["short"].to_numpy(np.int64).view(np.uint64), short["n"].to_numpy(np.int64), range(_SHARED_ORDER + 1))
+    shared = blocks.sparkSession.sparkContext.broadcast(shared)
+    parts = 1 + int(short["n"].sum()) // _PART_BYTES
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(len(batch)):
+                block, held, texts = (batch.column(c)[i].as_py() for c in ("block", "held_out", "texts"))
+                split, words, hashes = _block_words(texts)
+                counts: Counter[bytes] = Counter()
+                for text, out in zip(split, held):
+                    if not out:
+                        counts.update(text)
+                known = np.fromiter(map(counts.__getitem__, words), np.uint32, len(words))
+                key, text = _windows(texts)
+                key, n = _distinct(key, ~np.array(held, bool)[text])
+                for kind, part, asked, seen in ((_WORDS, _parts(hashes, parts), hashes, known), (_WINDOWS, _window_parts(key, parts), key, n)):
+                    order = np.argsort(part, kind="stable")
+                    cut = np.flatnonzero(np.diff(part[order], prepend=-1))
+                    spans = [order[i:j] for i, j in zip(cut, [*cut[1:], len(order)])]
+                    columns = [pa.array(np.full(len(cut), v)) for v in (block, kind)]
+                    columns += [pa.array(part[order][cut]), *(pa.array([a[at].tobytes() for at in spans], pa.binary()) for a in (asked, seen))]
+                    yield pa.record_batch(columns, ["block", "kind", "part", "asked", "n"])
 
     def answer(table: pa.Table) -> pa.Table:
-        h = [np.frombuffer(x, np.uint64) for x in table["h"].to_pylist()]
+        asked = [np.frombuffer(x, np.uint64) for x in table["asked"].to_pylist()]
         n = np.concatenate([np.frombuffer(x, np.uint32) for x in table["n"].to_pylist()])
-        _, inverse = np.unique(np.concatenate(h), return_inverse=True)
-        total = np.bincount(inverse, n).astype(np.int64)
-        replies = np.split(total[inverse], np.cumsum([len(x) for x in h])[:-1])
-        first = np.arange(len(h)) == 0
+        found, inverse = np.unique(np.concatenate(asked), return_inverse=True)
+        total = np.bincount(inverse, n, len(found))
+        tokens = kinds = 0
+        if table["kind"][0].as_py() == _WORDS:
+            tokens, kinds, values = int(total.sum()), np.count_nonzero(total), total
+        else:
+            seen = total > 0
+            trie = [*shared.value, *_trie(found[seen], total[seen], range(_SHARED_ORDER + 1, _ORDER + 1))]
+            values = PartialMatching(trie).score_windows(found).astype(np.float32)
+        replies = np.split(values[inverse], np.cumsum([len(x) for x in asked])[:-1])
+        first = np.arange(len(asked)) == 0
         return pa.table(
             {
                 "block": table["block"],
+                "kind": table["kind"],
                 "part": table["part"],
-                "n": pa.array([r.tobytes() for r in replies], pa.binary()),
-                "tokens": np.where(first, total.sum(), 0),
-                "kinds": np.where(first, np.count_nonzero(total), 0),
+                "reply": pa.array([r.tobytes() for r in replies], pa.binary()),
+                "tokens": np.where(first, tokens, 0),
+                "kinds": np.where(first, kinds, 0),
             }
         )
 
-    asked = blocks.groupBy("block").applyInArrow(ask, "block long, part long, h binary, n binary")
-    answered = stored(asked.groupBy("part").applyInArrow(answer, "block long, part long, n binary, tokens long, kinds long"))
-    tokens, kinds = answered.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
+    questions = blocks.select("block", "held_out", "texts").mapInArrow(ask, "block long, kind long, part long, asked binary, n binary")
+    replied = "block long, kind long, part long, reply binary, tokens long, kinds long"
+    answers = stored(questions.groupBy("kind", "part").applyInArrow(answer, replied))
+    tokens, kinds = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
+
+    def score(block: pa.Table, replies: pa.Table) -> pa.Table:
+        texts = block["texts"][0].as_py()
+        replies = replies.sort_by("part")
 
-    def score(texts_of: pa.Table, replies: pa.Table) -> pa.Table:
-        texts, words, _ = _block_words(texts_of)
-        parts = sorted(zip(replies["part"].to_pylist(), replies["n"].to_pylist()))
-        count = np.concatenate([np.frombuffer(n, np.int64) for _, n in parts])
+        def replied_to(kind: int, dtype: type) -> np.ndarray:
+            of_kind = replies.filter(pa.compute.equal(replies["kind"], kind))
+            return np.frombuffer(b"".join(of_kind["reply"].to_pylist()), dtype)
+
+        split, words, _ = _block_words(texts)
+        count = replied_to(_WORDS, np.float64)
         base = np.log10((count + 1) / (tokens + kinds + 1))
-        own = np.concatenate([model.score_words(words[i : i + 100_000]) for i in range(0, len(words), 100_000)])
-        if tokens:
-            # The whole word is the longest context; words that training lacks escape to the trie.
-            with np.errstate(divide="ignore"):
-                own = np.logaddexp(np.log(count), math.log(kinds) + own * math.log(10)) / math.log(10) - math.log10(tokens + kinds)
         index = {w: i for i, w in enumerate(words)}
-        sums = np.zeros((3, len(texts)))
-        for i, text in enumerate(texts):
+        sums = np.zeros((2, len(texts)))
+        for i, text in enumerate(split):
             at = np.fromiter(map(index.__getitem__, text), np.int64, len(text))
-            sums[:, i] = np.count_nonzero(count[at]), base[at].sum(), adapt(at, own[at])
+            sums[:, i] = np.count_nonzero(count[at]), base[at].sum()
+        key, text = _windows(texts)
+        found, inverse = np.unique(key, return_inverse=True)
+        cost = np.empty(len(found), np.float32)
+        cost[np.argsort(_window_parts(found, parts), kind="stable")] = replied_to(_WINDOWS, np.float32)
         return pa.table(
             {
-                "doc_id": texts_of["doc_id"],
-                "held_out": texts_of["held_out"],
-                "n_tokens": pa.array(map(len, texts), pa.int64()),
+                "doc_id": block["doc_id"].combine_chunks().flatten(),
+                "held_out": block["held_out"].combine_chunks().flatten(),
+                "n_tokens": pa.array(map(len, split), pa.int64()),
                 "n_known": sums[0].astype(np.int64),
                 "train_tokens": np.full(len(texts), tokens),
                 "base_score": sums[1],
-                "score": sums[2],
+                "score": np.bincount(text, cost[inverse], len(texts)),
             }
         )
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    return blocks.groupBy("block").cogroup(answered.groupBy("block")).applyInArrow(score, schema)
+    texts = blocks.select("block", "doc_id", "held_out", "texts")
+    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)

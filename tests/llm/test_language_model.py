@@ -1,15 +1,15 @@
-"""The baseline against plain counting; the model against what probabilities must satisfy."""
+"""The baseline against plain counting; the score against prediction by partial matching with a plain dictionary."""
 
-import itertools
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.llm.language_model import adapt, score_texts, train
+from airshed.llm import language_model
+from airshed.llm.language_model import PartialMatching, running_text, score_texts
 
 SCHEMA = "doc_id long, text string, score long"
 
@@ -37,20 +37,52 @@ def test_baseline_counts(spark):
         assert r["score"] < 0
 
 
-def test_model_is_a_probability_and_prefers_its_language(spark):
-    model = train(spark.createDataFrame(_texts(200), SCHEMA))
-    # All words of one byte, and the empty word, are different outcomes.
-    one_byte = [bytes([b]) for b in range(256) if b not in b" "]
-    assert 0 < (10 ** model.score_words([b"", *one_byte])).sum() <= 1 + 1e-6
-    known, similar, strange = model.score_words([b"river", b"riverbridge", b"xqzzkvjqpwy"])
-    assert known > similar > strange
+def _plain_score(text, training, order=6):
+    """log10 probability of a text, with the counts of every context in a dictionary."""
+    seen = defaultdict(Counter)
+    for t in training:
+        t = b"\0" * order + t
+        for i in range(order, len(t)):
+            for k in range(order + 1):
+                seen[t[i - k : i]][t[i]] += 1
+    score = 0.0
+    text = b"\0" * order + text
+    for i in range(order, len(text)):
+        out = set()
+        for k in range(order, -1, -1):
+            after = {s: n for s, n in seen[text[i - k : i]].items() if s not in out}
+            if not after:
+                continue
+            total = sum(after.values()) + len(after)
+            if text[i] in after:
+                score += math.log10(after[text[i]] / total)
+                break
+            score += math.log10(len(after) / total)
+            out |= after.keys()
+        else:
+            score -= math.log10(256)
+    return score
 
 
-def test_adaptive_chances_sum_to_one():
-    cost = np.log10([0.5, 0.3, 0.2])
-    texts = [np.array(t) for t in itertools.product(range(3), repeat=4)]
-    assert sum(10 ** adapt(t, cost[t]) for t in texts) == pytest.approx(1)
-    assert adapt(np.array([1, 2, 1, 2]), cost[[1, 2, 1, 2]]) > cost[[1, 2, 1, 2]].sum()
+@pytest.mark.parametrize("block_bytes", [300, 1 << 20])
+def test_scores_equal_plain_partial_matching(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(language_model, "_BLOCK_BYTES", block_bytes)
+    monkeypatch.setattr(language_model, "_PART_BYTES", 500)
+    rows = [*_texts(30), (50, "the rivers bridged a town", 0), (51, "xqz É é", 0), (52, None, 0), (53, "The  river\n", 0), (54, "\0\0a\0", 0)]
+    held = [3, 50, 51, 53]
+    found = score_texts(spark.createDataFrame(rows, SCHEMA).repartition(3), F.col("doc_id").isin(held)).collect()
+    training = [running_text((t or "").encode()) for i, t, _ in rows if i not in held]
+    texts = {i: running_text((t or "").encode()) for i, t, _ in rows}
+    assert {r["doc_id"]: r["score"] for r in found} == {i: pytest.approx(_plain_score(t, training), rel=1e-5) for i, t in texts.items()}
+
+
+def test_chances_of_the_next_byte_sum_to_at_most_one():
+    draw = random.Random(2)
+    keys = np.array([draw.choice([97, 98]) << 8 | draw.choice([97, 98, 99]) for _ in range(50)], np.uint64)
+    model = PartialMatching(language_model._trie(keys, np.ones(50), range(2)))
+    for context in (97, 98, 120):
+        chances = 10 ** model.score_windows(np.arange(256, dtype=np.uint64) + np.uint64(context << 8))
+        assert 0.9 < chances.sum() <= 1 + 1e-6
 
 
 def test_without_training_texts_or_rows(spark):
