@@ -14,6 +14,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airshed.llm.storage import stored
+
+#: Sources whose rates are broadcast to the scan of the texts.
+_BROADCAST_SOURCES = 1_000_000
+
 
 def _uniform(*values: Column) -> Column:
     """A number in (0, 1) from a hash of ``values``."""
@@ -21,23 +26,26 @@ def _uniform(*values: Column) -> Column:
 
 
 def poisson_count(mean: Column, uniform: Column) -> Column:
-    """The smallest k whose cumulative Poisson probability reaches ``uniform``.
-
-    A mean above 16 is split: its whole multiples of 16 are copied for certain, which leaves the
-    expected number as it is.
-    """
-    sure = F.greatest(F.lit(0.0), F.floor(mean / 16) * 16)
-    rest = mean - sure
+    """The smallest k whose cumulative Poisson probability reaches ``uniform``, for a mean of up to 16."""
     # Beyond 80 the probability is under 1e-26, below what a double resolves next to 1.
-    start = F.struct(F.lit(0).alias("k"), F.exp(-rest).alias("p"), F.exp(-rest).alias("sum"))
+    start = F.struct(F.lit(0).alias("k"), F.exp(-mean).alias("p"), F.exp(-mean).alias("sum"))
 
     def step(acc: Column, k: Column) -> Column:
-        p = acc["p"] * rest / k
+        p = acc["p"] * mean / k
         more = F.struct((acc["k"] + 1).alias("k"), p.alias("p"), (acc["sum"] + p).alias("sum"))
         return F.when(acc["sum"] >= uniform, acc).otherwise(more)
 
     found = F.aggregate(F.sequence(F.lit(1), F.lit(80)), start, step, lambda acc: acc["k"])
-    return F.when(F.exp(-rest) >= uniform, 0).otherwise(found) + sure.cast("int")
+    return F.when(F.exp(-mean) >= uniform, 0).otherwise(found)
+
+
+def repetitions(mean: Column, *key: Column) -> Column:
+    """A Poisson-distributed number with any ``mean``, the same for equal values of ``key``.
+
+    A sum of Poisson numbers is one too, so a mean above 16 is split into equal parts with a hash each.
+    """
+    parts = F.greatest(F.lit(1), F.ceil(mean / 16).cast("int"))
+    return F.aggregate(F.sequence(F.lit(1), parts), F.lit(0), lambda n, part: n + poisson_count(mean / parts, _uniform(*key, part)))
 
 
 def repetition_rates(
@@ -80,13 +88,12 @@ def mix_sources(
     a fair sample.  An input column named ``copy`` is replaced.
     """
     rates = repetition_rates(documents, source=source, weights=weights, temperature=temperature, size=size)
-    named = documents.drop("copy").withColumn("__source", F.col(f"`{source}`"))
-    join = F.col("__source").eqNullSafe(F.col("__rated.source"))
-    # One row per source: small enough to be broadcast by its measured size, and if not, the join is
-    # a shuffle whose large sources adaptive execution splits.
-    rated = named.join(rates.alias("__rated"), join).withColumn("__rate", F.col("__rated.rate"))
-    count = poisson_count(F.col("__rate"), _uniform(F.col(f"`{key}`"), F.lit(seed)))
-    copies = rated.select(*(F.col(f"`{c}`") if c != "source" else F.col("__source").alias("source") for c in named.columns if c != "__source"), count.alias("__n"))
+    rates = stored(rates.select(F.col("source").alias("__source"), F.col("rate").alias("__rate")))
+    # With their size known, the rates go to the texts; too many are joined by a shuffle, whose large sources adaptive execution splits.
+    rates = F.broadcast(rates) if rates.count() <= _BROADCAST_SOURCES else rates
+    columns = [F.col(f"`{c}`") for c in documents.columns if c != "copy"]
+    rated = documents.join(rates, F.col(f"`{source}`").eqNullSafe(F.col("__source")))
+    copies = rated.select(*columns, repetitions(F.col("__rate"), F.col(f"`{key}`"), F.lit(seed)).alias("__n"))
     order = F.xxhash64(F.col(f"`{key}`"), "copy", F.lit(seed + 1))
     return (
         copies.where("__n > 0")

@@ -5,10 +5,9 @@ line is hashed and the distinct documents that contain it are counted per host;
 limit are boilerplate and removed.  A document whose words are mostly boilerplate is rejected.
 
 Copies of one text are not independent evidence: every line of a page that was crawled a
-thousand times recurs a thousand times.  Documents therefore count once per fingerprint, the
-smallest hash among their word windows, which copies and lightly edited copies share.  So do all
-documents of a host whose common lines happen to hold that hash; the largest hash is a second
-fingerprint, and the greater of the two counts holds.
+thousand times recurs a thousand times.  Equal texts therefore count once.  So do edited copies: the documents
+that hold lines above the limit are grouped into near duplicates, and these lines are counted again with one
+document per group.
 """
 
 from __future__ import annotations
@@ -23,8 +22,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airshed.llm.ngram_join import near_duplicates
 from airshed.llm.storage import stored
-from airshed.llm.words import hash_words, mix, text_slices, word_windows
+from airshed.llm.words import hash_words, text_slices, word_windows
 
 _SYMBOLS = b"#*$%&|<>"
 _NOT_SYMBOLS = bytes(set(range(256)) - set(_SYMBOLS))
@@ -33,6 +33,8 @@ _CONTINUATION = bytes(range(0x80, 0xC0))
 _DIGITS = re.compile(rb"[0-9]+")
 #: Boilerplate lines that are sent to the scan of the texts; more are joined to the documents by a shuffle.
 _SENT_LINES = 1_000_000
+#: Documents whose ids are broadcast to the scan of the texts; more are joined by a shuffle.
+_BROADCAST_IDS = 1_000_000
 
 STATISTICS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
 _NAMES = STATISTICS.replace(" long", "").split(", ")
@@ -87,7 +89,7 @@ def text_statistics(documents: DataFrame) -> DataFrame:
 
 
 def _measured(texts: list[bytes]) -> dict[str, pa.Array]:
-    found = _statistics(texts, [t.lower().split() for t in texts], [t.split(b"\n") for t in texts])
+    found = _statistics(texts, [t.split() for t in texts], [t.split(b"\n") for t in texts])
     return {name: pa.array(found[name]) for name in _NAMES}
 
 
@@ -142,44 +144,46 @@ def _host(column: str) -> Column:
 
 
 def _lines(documents: DataFrame, host: str) -> DataFrame:
-    """(doc_id, host, line, words, low, high): each distinct normalised line of a document, and the document's fingerprints."""
+    """(doc_id, host, line, print): the hashes of each distinct normalised line of a document and of its whole normalised text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in text_slices(batch):
-                ids = rows.column("doc_id").to_numpy(zero_copy_only=False)
-                hosts = rows.column("host").to_numpy(zero_copy_only=False)
-                split = [[x for x in _normalised(t) if x] for t in texts]
-                windows = word_windows([[w for x in doc for w in x] for doc in split], 5)
-                low, high = np.zeros((2, len(texts)), np.uint64)
-                some = np.flatnonzero(np.diff(windows.text, prepend=-1))
-                if len(some):
-                    hashes = mix(windows.hash)
-                    low[windows.text[some]] = np.minimum.reduceat(hashes, some)
-                    high[windows.text[some]] = np.maximum.reduceat(hashes, some)
-                n = np.fromiter(map(len, split), np.int64, len(split))
-                doc = np.repeat(np.arange(len(texts)), n)
-                line = hash_words([b" ".join(x) for t in split for x in t])
-                words = np.fromiter((len(x) for t in split for x in t), np.int64, len(line))
-                order = np.lexsort((line, doc))
-                doc, line, words = doc[order], line[order], words[order]
-                first = np.flatnonzero((np.diff(doc, prepend=-1) != 0) | np.append(True, line[1:] != line[:-1])[: len(line)])
-                if len(first):
-                    doc, line, words = doc[first], line[first], np.add.reduceat(words, first)
-                    columns = [ids[doc], hosts[doc], line.view(np.int64), words, low[doc].view(np.int64), high[doc].view(np.int64)]
-                    yield pa.record_batch([pa.array(c) for c in columns], ["doc_id", "host", "line", "words", "low", "high"])
-
-    schema = "doc_id long, host string, line long, words long, low long, high long"
+                lines = [list({b" ".join(x) for x in _normalised(t) if x}) for t in texts]
+                whole = hash_words([b"\n".join(b" ".join(x) for x in _normalised(t) if x) for t in texts])
+                doc = np.repeat(np.arange(len(texts)), np.fromiter(map(len, lines), np.int64, len(lines)))
+                known = [rows.column(c).take(pa.array(doc)) for c in ("doc_id", "host")]
+                line = hash_words([x for doc_lines in lines for x in doc_lines])
+                yield pa.record_batch([*known, pa.array(line.view(np.int64)), pa.array(whole[doc].view(np.int64))], ["doc_id", "host", "line", "print"])
+
     named = documents.select("doc_id", "text", _host(host).alias("host"))
-    return named.mapInArrow(run, schema)
+    return named.mapInArrow(run, "doc_id long, host string, line long, print long")
 
 
-def _count_documents(lines: DataFrame, *keys: str) -> DataFrame:
-    """``keys`` and the number of different ``documents``, by the fingerprint that tells more of them apart."""
-    prints = F.stack(F.lit(2), F.lit(0), F.col("low"), F.lit(1), F.col("high")).alias("kind", "print")
+def _count_documents(lines: DataFrame, document: str, *keys: str) -> DataFrame:
+    """``keys`` and their number of different values of ``document``."""
     # Distinct rows first, so that a line in very many documents is summed up task by task.
-    each = lines.select(*keys, prints).distinct()
-    return each.groupBy(*keys, "kind").agg(F.count("*").alias("documents")).groupBy(*keys).agg(F.max("documents").alias("documents"))
+    return lines.select(*keys, document).distinct().groupBy(*keys).agg(F.count("*").alias("documents"))
+
+
+def frequent_lines(documents: DataFrame, *, host: str = "source", min_documents: int = 30, max_share: float = 0.002) -> DataFrame:
+    """(host, line): hashes of the normalised lines that more than ``min_documents`` different documents of a host have.
+
+    They must also be more than ``max_share`` of the host's different texts.  Near duplicates (five-word
+    shingles, a similarity of 0.8 or more) count as one document.
+    """
+    lines = _lines(documents, host)
+    sizes = _count_documents(lines, "print", "host").withColumnRenamed("documents", "of_documents")
+    above = (F.col("documents") > min_documents) & (F.col("documents") > max_share * F.col("of_documents"))
+    # Counting edited copies apart only ever finds more lines, so the others need no second look.
+    likely = stored(_count_documents(lines, "print", "host", "line").join(sizes, "host").where(above).drop("documents"))
+    few = likely.count() <= _SENT_LINES
+    held = stored(lines.select("doc_id", "host", "line").join(F.broadcast(likely) if few else likely, ["host", "line"]))
+    ids = stored(held.select("doc_id").distinct())
+    texts = documents.select("doc_id", "text")
+    groups = near_duplicates(stored(texts.join(F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids, "doc_id", "left_semi")))
+    grouped = held.join(groups.select("doc_id", "component_id").distinct(), "doc_id")
+    return stored(_count_documents(grouped, "component_id", "host", "line", "of_documents").where(above).select("host", "line"))
 
 
 def judge_quality(
@@ -194,36 +198,29 @@ def judge_quality(
 ) -> DataFrame:
     """Statistics, verdict (base_failed, kept) and cleaned text for each row of ``documents`` (doc_id, text, ``host``).
 
-    A line is boilerplate when more than ``min_documents`` distinct documents of its host contain
-    it, and more than ``max_share`` of them.  A document is kept unless ``base_failed`` (by default:
+    A line is boilerplate when it is one of the ``frequent_lines`` of its host.  A document is kept unless ``base_failed`` (by default:
     under 50 words, or over half of its words inside repeated three-word windows) or fewer than
     ``min_own_words`` of its words stand outside boilerplate.  Null hosts are one host.  Null and
     empty texts have no words and fail.  Repeated rows get equal verdicts.
 
     ``text`` comes back without its boilerplate lines; the statistics and the verdict are those of the
-    whole text.  Columns named in ``carried`` come back as they are; others are ignored.
+    whole text.  Columns named in ``carried`` come back as they are in a struct column ``carried``; others are ignored.
     """
+    # In a struct, so that no name can clash.
+    kept_columns = [F.struct(*(F.col(f"`{c}`") for c in carried)).alias("carried")] if carried else []
     if base_failed is None:
         base_failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    lines = _lines(documents, host)
-    spread = _count_documents(lines, "host", "line").withColumnRenamed("documents", "in_documents")
-    sizes = _count_documents(lines, "host").withColumnRenamed("documents", "of_documents")
-    frequent = stored(
-        spread.where(F.col("in_documents") > min_documents)
-        .join(sizes, "host")
-        .where(F.col("in_documents") > max_share * F.col("of_documents"))
-        .select("host", "line")
-    )
+    frequent = frequent_lines(documents, host=host, min_documents=min_documents, max_share=max_share)
     if frequent.count() <= _SENT_LINES:
         of_host: dict[str, set[int]] | None = {}
         for name, line in frequent.toPandas().itertuples(index=False):
             of_host.setdefault(name, set()).add(line)
-        rows = documents.select("doc_id", "text", *carried, _host(host).alias("boilerplate"))
+        rows = documents.select("doc_id", "text", *kept_columns, _host(host).alias("boilerplate"))
     else:
         of_host = None
-        removed = lines.join(frequent, ["host", "line"]).groupBy("doc_id").agg(F.collect_set("line").alias("boilerplate"))
-        rows = documents.select("doc_id", "text", *carried).join(removed, "doc_id", "left")
+        removed = _lines(documents, host).join(frequent, ["host", "line"]).groupBy("doc_id").agg(F.collect_set("line").alias("boilerplate"))
+        rows = documents.select("doc_id", "text", *kept_columns).join(removed, "doc_id", "left")
     judged = _measure_and_clean(rows, of_host)
     own = F.col("n_words") - F.col("boilerplate_words")
     kept = ~base_failed & (own >= min_own_words * F.col("n_words"))
-    return judged.select("doc_id", *_NAMES, base_failed.alias("base_failed"), kept.alias("kept"), "boilerplate_words", "text", *carried)
+    return judged.select("doc_id", *_NAMES, base_failed.alias("base_failed"), kept.alias("kept"), "boilerplate_words", "text", *(["carried"] if carried else []))

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from airshed.llm.mixing import expected_copies, mix_sources, poisson_count
+from airshed.llm.mixing import expected_copies, mix_sources, poisson_count, repetitions
 
 SCHEMA = "doc_id long, text string, source string, copy string"
 
@@ -14,7 +14,18 @@ def test_counts_invert_the_distribution(spark):
         counts = {r["k"]: r["count"] / 10_000 for r in grid.groupBy(poisson_count(F.lit(mean), F.col("u")).alias("k")).count().collect()}
         for k in range(12):
             assert counts.get(k, 0) == pytest.approx(expected_copies(mean, k), abs=2e-4)
-    assert grid.agg(F.avg(poisson_count(F.lit(40.0), F.col("u")))).first()[0] == pytest.approx(40, abs=0.05)
+
+
+def test_large_means_keep_their_spread(spark):
+    n = spark.range(20_000).select(repetitions(F.lit(40.0), F.col("id")).alias("n"))
+    mean, variance = n.agg(F.avg("n"), F.var_samp("n")).first()
+    assert mean == pytest.approx(40, rel=0.01) and variance == pytest.approx(40, rel=0.05)
+
+
+def test_another_column_as_source(spark):
+    rows = [(i, "x" * 10, "kept", i % 2) for i in range(400)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string, host long"), source="host").collect()
+    assert 300 < len(mixed) < 500 and all(r["source"] == "kept" and r["host"] == r["doc_id"] % 2 for r in mixed)
 
 
 def test_sources_reach_their_weights(spark):
