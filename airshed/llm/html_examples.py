@@ -31,7 +31,7 @@ _OTHER = (
     ("div", "notice alert popup modal", "<p>This site moves to a new address soon. Please update your bookmarks.</p>"),
     ("section", "comments comment discussion responses", f"<h3>Comments</h3>{_COMMENT}<div class='comment reply'>{_COMMENT}</div>"),
     ("div", "newsletter subscribe signup", "<p>Get our stories by mail every morning. Enter your address below.</p>"),
-    ("form", "search form login", "<label>Search the site</label><button>Go</button>"),
+    ("form", "search form login", "<p>Tell us what you are looking for.</p><label>Search the site</label><input><button>Go</button>"),
     ("div", "share social sharing", "<a href='#'>Share</a> <a href='#'>Tweet</a>"),
     ("footer", "footer bottom", "&copy; example.com, all about bridges, roads and rivers since 1990."),
     ("header", "header top", "The Daily Example, news from all over town."),
@@ -69,5 +69,7 @@ def labelled_pages() -> list[str]:
         before, inside, after = (other if place == k else "" for k in range(3))
         page = f"{before}{opening}{title}{_BODY}{more if i % 5 < 3 else ''}{inside}{closing}{after}"
         wrapper = wrappers[i // 3 % 4]
-        pages.append(f"<body><div {wrapper}>{page}</div></body>" if wrapper else f"<body>{page}</body>")
+        page = f"<div {wrapper}>{page}</div>" if wrapper else page
+        # Some publishing systems put the whole page into one form.
+        pages.append(f"<body><form method='post'>{page}</form></body>" if i % 7 == 3 else f"<body>{page}</body>")
     return pages

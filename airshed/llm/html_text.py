@@ -21,11 +21,14 @@ from pyspark.sql import DataFrame
 from airshed.llm.html_examples import labelled_pages
 from airshed.llm.words import text_slices
 
-_SILENT = frozenset("head script style noscript template svg math iframe object select option textarea button form".split())
+_SILENT = frozenset("head script style noscript template svg iframe object select option textarea button".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong "
-    "sub sup time tt u var".split()
+    "sub sup time tt u var "
+    # Formulas stand inside sentences.
+    "math semantics annotation mrow mi mn mo ms mtext mspace mstyle mpadded mphantom merror menclose mfrac msqrt mroot msub msup msubsup "
+    "munder mover munderover mmultiscripts mprescripts mtable mtr mtd".split()
 )
 #: Elements that end when another of the group begins in the same container.
 _SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
