@@ -15,11 +15,11 @@ How often the corpus has a word, for the unigram baseline, is asked and answered
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
@@ -53,12 +53,27 @@ def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """
     data = np.frombuffer(b"".join(b"\0" * _ORDER + t for t in texts), np.uint8)
     size = np.fromiter(map(len, texts), np.int64, len(texts))
-    key = np.zeros(max(len(data) - _ORDER, 0), np.uint64)
-    for k in range(_ORDER + 1):
-        key *= _BYTE
-        key += data[k : k + len(key)]
-    text = np.repeat(np.arange(len(texts)), size)
-    return key[np.arange(len(text)) + _ORDER * text], text
+    key, width = data.astype(np.uint64), 1
+    while width <= _ORDER:
+        # Two windows that follow or overlap each other make a longer one.
+        step = min(width, _ORDER + 1 - width)
+        key = (key[:-step] << np.uint64(8 * step)) | (key[step:] & np.uint64(256**step - 1))
+        width += step
+    inside = np.ones(len(data), bool)
+    starts = np.cumsum(size + _ORDER) - size - _ORDER
+    for k in range(_ORDER):
+        inside[starts + k] = False
+    return key[inside[_ORDER:]], np.repeat(np.arange(len(texts)), size)
+
+
+def _packed(values: np.ndarray) -> bytes:
+    """The values' bytes, all first ones before all second ones, which compresses well."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _unpacked(data: bytes, dtype: type) -> np.ndarray:
+    width = np.dtype(dtype).itemsize
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(dtype).ravel()
 
 
 class _Level(NamedTuple):
@@ -163,31 +178,37 @@ def _blocks(rows: DataFrame) -> DataFrame:
                 running = [running_text(t) for t in texts]
                 held = found.column("held_out").to_pylist()
                 key, _ = _windows([t for t, out in zip(running, held) if not out])
-                short, n = np.unique(key % _BYTE ** np.uint64(_SHARED_ORDER + 1), return_counts=True)
+                short, n = np.unique((key & np.uint64(256 ** (_SHARED_ORDER + 1) - 1)).astype(np.uint32), return_counts=True)
                 yield pa.record_batch(
                     [
                         pa.array([block]),
                         pa.array([found.column("doc_id").to_pylist()], pa.list_(pa.int64())),
                         pa.array([held], pa.list_(pa.bool_())),
                         pa.array([running], pa.list_(pa.binary())),
-                        pa.array([short.view(np.int64)]),
+                        pa.array([sum(len(t.split()) + 1 for t, out in zip(running, held) if not out)]),
+                        pa.array([short.astype(np.int64)]),
                         pa.array([n]),
                     ],
-                    ["block", "doc_id", "held_out", "texts", "short", "n"],
+                    ["block", "doc_id", "held_out", "texts", "tokens", "short", "n"],
                 )
                 block += 1
 
-    schema = "block long, doc_id array<bigint>, held_out array<boolean>, texts array<binary>, short array<bigint>, n array<bigint>"
+    schema = "block long, doc_id array<bigint>, held_out array<boolean>, texts array<binary>, tokens long, short array<bigint>, n array<bigint>"
     return rows.mapInArrow(run, schema)
 
 
-def _block_words(texts: list[bytes]) -> tuple[list[list[bytes]], list[bytes], np.ndarray]:
-    """Each text's words with its end, the distinct ones in order of their hash, and the hashes."""
+def _block_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every word and end of every text its text and its number, and the hashes of what the numbers stand for, in order."""
     split = [[*t.split(), END] for t in texts]
-    words = list(set().union(*split))
+    text = np.repeat(np.arange(len(split)), np.fromiter(map(len, split), np.int64, len(split)))
+    tokens = np.empty(len(text), dtype=object)
+    tokens[:] = [w for words in split for w in words]
+    codes, words = pd.factorize(tokens)
     hashes = hash_words(words)
     order = np.argsort(hashes, kind="stable")
-    return split, [words[i] for i in order], hashes[order]
+    place = np.empty(len(words), np.int64)
+    place[order] = np.arange(len(words))
+    return text, place[codes], hashes[order]
 
 
 def _parts(values: np.ndarray, parts: int) -> np.ndarray:
@@ -214,91 +235,86 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     blocks = stored(_blocks(rows))
     short = blocks.select(F.explode(F.arrays_zip("short", "n")).alias("at")).groupBy("at.short").agg(F.sum("at.n").alias("n")).toPandas()
     shared = _trie(short["short"].to_numpy(np.int64).view(np.uint64), short["n"].to_numpy(np.int64), range(_SHARED_ORDER + 1))
-    shared = blocks.sparkSession.sparkContext.broadcast(shared)
     parts = 1 + int(short["n"].sum()) // _PART_BYTES
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(len(batch)):
-                block, held, texts = (batch.column(c)[i].as_py() for c in ("block", "held_out", "texts"))
-                split, words, hashes = _block_words(texts)
-                counts: Counter[bytes] = Counter()
-                for text, out in zip(split, held):
-                    if not out:
-                        counts.update(text)
-                known = np.fromiter(map(counts.__getitem__, words), np.uint32, len(words))
-                key, text = _windows(texts)
-                key, n = _distinct(key, ~np.array(held, bool)[text])
-                for kind, part, asked, seen in ((_WORDS, _parts(hashes, parts), hashes, known), (_WINDOWS, _window_parts(key, parts), key, n)):
+    def ask(kind: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for i in range(len(batch)):
+                    block, held, texts = (batch.column(c)[i].as_py() for c in ("block", "held_out", "texts"))
+                    learned = ~np.array(held, bool)
+                    if kind == _WORDS:
+                        text, codes, asked = _block_words(texts)
+                        n = np.bincount(codes, learned[text], len(asked)).astype(np.uint32)
+                        part = _parts(asked, parts)
+                    else:
+                        key, text = _windows(texts)
+                        asked, n = _distinct(key, learned[text])
+                        part = _window_parts(asked, parts)
                     order = np.argsort(part, kind="stable")
                     cut = np.flatnonzero(np.diff(part[order], prepend=-1))
                     spans = [order[i:j] for i, j in zip(cut, [*cut[1:], len(order)])]
-                    columns = [pa.array(np.full(len(cut), v)) for v in (block, kind)]
-                    columns += [pa.array(part[order][cut]), *(pa.array([a[at].tobytes() for at in spans], pa.binary()) for a in (asked, seen))]
-                    yield pa.record_batch(columns, ["block", "kind", "part", "asked", "n"])
-
-    def answer(table: pa.Table) -> pa.Table:
-        asked = [np.frombuffer(x, np.uint64) for x in table["asked"].to_pylist()]
-        n = np.concatenate([np.frombuffer(x, np.uint32) for x in table["n"].to_pylist()])
-        found, inverse = np.unique(np.concatenate(asked), return_inverse=True)
-        total = np.bincount(inverse, n, len(found))
-        tokens = kinds = 0
-        if table["kind"][0].as_py() == _WORDS:
-            tokens, kinds, values = int(total.sum()), np.count_nonzero(total), total
-        else:
-            seen = total > 0
-            trie = [*shared.value, *_trie(found[seen], total[seen], range(_SHARED_ORDER + 1, _ORDER + 1))]
-            values = PartialMatching(trie).score_windows(found).astype(np.float32)
-        replies = np.split(values[inverse], np.cumsum([len(x) for x in asked])[:-1])
-        first = np.arange(len(asked)) == 0
-        return pa.table(
-            {
-                "block": table["block"],
-                "kind": table["kind"],
-                "part": table["part"],
-                "reply": pa.array([r.tobytes() for r in replies], pa.binary()),
-                "tokens": np.where(first, tokens, 0),
-                "kinds": np.where(first, kinds, 0),
-            }
-        )
-
-    questions = blocks.select("block", "held_out", "texts").mapInArrow(ask, "block long, kind long, part long, asked binary, n binary")
-    replied = "block long, kind long, part long, reply binary, tokens long, kinds long"
-    answers = stored(questions.groupBy("kind", "part").applyInArrow(answer, replied))
-    tokens, kinds = answers.agg(F.coalesce(F.sum("tokens"), F.lit(0)), F.coalesce(F.sum("kinds"), F.lit(0))).first()
+                    columns = [pa.array(np.full(len(cut), block)), pa.array(part[order][cut])]
+                    columns.append(pa.array([_packed(np.diff(asked[at], prepend=np.uint64(0))) for at in spans], pa.binary()))
+                    columns.append(pa.array([_packed(n[at]) for at in spans], pa.binary()))
+                    yield pa.record_batch(columns, ["block", "part", "asked", "n"])
+
+        return run
+
+    def answer(kind: int) -> Callable[[pa.Table], pa.Table]:
+        def run(table: pa.Table) -> pa.Table:
+            asked = [np.cumsum(_unpacked(x, np.uint64), dtype=np.uint64) for x in table["asked"].to_pylist()]
+            n = np.concatenate([_unpacked(x, np.uint32) for x in table["n"].to_pylist()])
+            codes, found = pd.factorize(np.concatenate(asked))
+            values = np.bincount(codes, n, len(found))
+            kinds = np.count_nonzero(values)
+            if kind == _WINDOWS:
+                seen = values > 0
+                trie = _trie(found[seen], values[seen], range(_SHARED_ORDER + 1, _ORDER + 1))
+                values = PartialMatching([*shared, *trie]).score_windows(found).astype(np.float32)
+            replies = np.split(values[codes], np.cumsum([len(x) for x in asked])[:-1])
+            packed = pa.array([_packed(r) for r in replies], pa.binary())
+            return pa.table({"block": table["block"], "part": table["part"], "reply": packed, "kinds": np.where(np.arange(len(asked)) == 0, kinds, 0)})
+
+        return run
+
+    def answers(kind: int) -> DataFrame:
+        questions = blocks.select("block", "held_out", "texts").mapInArrow(ask(kind), "block long, part long, asked binary, n binary")
+        replied = questions.groupBy("part").applyInArrow(answer(kind), "block long, part long, reply binary, kinds long")
+        return replied.withColumn("kind", F.lit(kind))
+
+    words = stored(answers(_WORDS))
+    kinds = words.agg(F.sum("kinds")).first()[0] or 0
+    tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
         texts = block["texts"][0].as_py()
-        replies = replies.sort_by("part")
+        rows = sorted(zip(*(replies[c].to_pylist() for c in ("kind", "part", "reply"))))
 
-        def replied_to(kind: int, dtype: type) -> np.ndarray:
-            of_kind = replies.filter(pa.compute.equal(replies["kind"], kind))
-            return np.frombuffer(b"".join(of_kind["reply"].to_pylist()), dtype)
+        def replied(kind: int, dtype: type) -> np.ndarray:
+            return np.concatenate([_unpacked(reply, dtype) for of, _, reply in rows if of == kind])
 
-        split, words, _ = _block_words(texts)
-        count = replied_to(_WORDS, np.float64)
+        token_of, codes, _ = _block_words(texts)
+        count = replied(_WORDS, np.float64)[codes]
         base = np.log10((count + 1) / (tokens + kinds + 1))
-        index = {w: i for i, w in enumerate(words)}
-        sums = np.zeros((2, len(texts)))
-        for i, text in enumerate(split):
-            at = np.fromiter(map(index.__getitem__, text), np.int64, len(text))
-            sums[:, i] = np.count_nonzero(count[at]), base[at].sum()
         key, text = _windows(texts)
-        found, inverse = np.unique(key, return_inverse=True)
+        codes, found = pd.factorize(key)
         cost = np.empty(len(found), np.float32)
-        cost[np.argsort(_window_parts(found, parts), kind="stable")] = replied_to(_WINDOWS, np.float32)
+        order = np.argsort(found)
+        cost[order[np.argsort(_window_parts(found[order], parts), kind="stable")]] = replied(_WINDOWS, np.float32)
         return pa.table(
             {
                 "doc_id": block["doc_id"].combine_chunks().flatten(),
                 "held_out": block["held_out"].combine_chunks().flatten(),
-                "n_tokens": pa.array(map(len, split), pa.int64()),
-                "n_known": sums[0].astype(np.int64),
+                "n_tokens": np.bincount(token_of, minlength=len(texts)),
+                "n_known": np.bincount(token_of, count > 0, len(texts)).astype(np.int64),
                 "train_tokens": np.full(len(texts), tokens),
-                "base_score": sums[1],
-                "score": np.bincount(text, cost[inverse], len(texts)),
+                "base_score": np.bincount(token_of, base, len(texts)),
+                "score": np.bincount(text, cost[codes], len(texts)),
             }
         )
 
     schema = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     texts = blocks.select("block", "doc_id", "held_out", "texts")
-    return texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    replies = words.union(answers(_WINDOWS)).select("block", "kind", "part", "reply")
+    return texts.groupBy("block").cogroup(replies.groupBy("block")).applyInArrow(score, schema)

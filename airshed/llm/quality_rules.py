@@ -181,7 +181,9 @@ def frequent_lines(documents: DataFrame, *, host: str = "source", min_documents:
     held = stored(lines.select("doc_id", "host", "line").join(F.broadcast(likely) if few else likely, ["host", "line"]))
     ids = stored(held.select("doc_id").distinct())
     texts = documents.select("doc_id", "text")
-    groups = near_duplicates(stored(texts.join(F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids, "doc_id", "left_semi")))
+    # The join reads the texts several times: filtering each scan costs less than a copy, as long as no shuffle is needed.
+    few = ids.count() <= _BROADCAST_IDS
+    groups = near_duplicates(texts.join(F.broadcast(ids), "doc_id", "left_semi") if few else stored(texts.join(ids, "doc_id", "left_semi")))
     grouped = held.join(groups.select("doc_id", "component_id").distinct(), "doc_id")
     return stored(_count_documents(grouped, "component_id", "host", "line", "of_documents").where(above).select("host", "line"))
 
