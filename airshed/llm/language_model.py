@@ -21,6 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -32,7 +33,7 @@ from airshed.llm.words import hash_words, mix, text_slices
 _ORDER = 6
 #: Longest context that every task knows.
 _SHARED_ORDER = 2
-_BLOCK_BYTES = 4 << 20
+_BLOCK_BYTES = 6 << 20
 #: Text per task that answers questions, on average.
 _PART_BYTES = 8 << 20
 #: The end of a text, as a word that no text can contain.
@@ -67,13 +68,13 @@ def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """The values' bytes, all first ones before all second ones, which compresses well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+    """The values' bytes, all first ones before all second ones, compressed."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T.tobytes(), 1)
 
 
 def _unpacked(data: bytes, dtype: type) -> np.ndarray:
     width = np.dtype(dtype).itemsize
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(width, -1).T).view(dtype).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(width, -1).T).view(dtype).ravel()
 
 
 class _Level(NamedTuple):
@@ -168,8 +169,13 @@ def _distinct(key: np.ndarray, learned: np.ndarray) -> tuple[np.ndarray, np.ndar
     return flagged[first] >> np.uint64(1), counts.astype(np.uint32)
 
 
+def _texts(compressed: bytes) -> list[bytes]:
+    """The running texts of a block."""
+    return zstandard.decompress(compressed).splitlines(keepends=True)
+
+
 def _blocks(rows: DataFrame) -> DataFrame:
-    """One row per block of texts, with the windows of up to _SHARED_ORDER + 1 bytes in what is learned from."""
+    """One row per block of compressed running texts, with the windows of up to _SHARED_ORDER + 1 bytes in what is learned from."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block = TaskContext.get().partitionId() << 32
@@ -184,7 +190,7 @@ def _blocks(rows: DataFrame) -> DataFrame:
                         pa.array([block]),
                         pa.array([found.column("doc_id").to_pylist()], pa.list_(pa.int64())),
                         pa.array([held], pa.list_(pa.bool_())),
-                        pa.array([running], pa.list_(pa.binary())),
+                        pa.array([zstandard.compress(b"".join(running), 1)]),
                         pa.array([sum(len(t.split()) + 1 for t, out in zip(running, held) if not out)]),
                         pa.array([short.astype(np.int64)]),
                         pa.array([n]),
@@ -193,7 +199,7 @@ def _blocks(rows: DataFrame) -> DataFrame:
                 )
                 block += 1
 
-    schema = "block long, doc_id array<bigint>, held_out array<boolean>, texts array<binary>, tokens long, short array<bigint>, n array<bigint>"
+    schema = "block long, doc_id array<bigint>, held_out array<boolean>, texts binary, tokens long, short array<bigint>, n array<bigint>"
     return rows.mapInArrow(run, schema)
 
 
@@ -242,6 +248,7 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
             for batch in batches:
                 for i in range(len(batch)):
                     block, held, texts = (batch.column(c)[i].as_py() for c in ("block", "held_out", "texts"))
+                    texts = _texts(texts)
                     learned = ~np.array(held, bool)
                     if kind == _WORDS:
                         text, codes, asked = _block_words(texts)
@@ -288,7 +295,7 @@ def score_texts(documents: DataFrame, held_out: Column) -> DataFrame:
     tokens = blocks.agg(F.sum("tokens")).first()[0] or 0
 
     def score(block: pa.Table, replies: pa.Table) -> pa.Table:
-        texts = block["texts"][0].as_py()
+        texts = _texts(block["texts"][0].as_py())
         rows = sorted(zip(*(replies[c].to_pylist() for c in ("kind", "part", "reply"))))
 
         def replied(kind: int, dtype: type) -> np.ndarray:
