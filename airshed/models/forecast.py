@@ -2,10 +2,9 @@
 
 The history is each state's mean index per calendar month.  A handful of
 seasonal models are fitted with ordinary aggregations and joins over that
-monthly series; each is scored by refitting on all months but the last 12
-and forecasting those.  The model with the lowest mean absolute error wins
-(the seasonal naive model is one of the candidates, so the winner never
-does worse than it) and is refitted on the full history.
+monthly series.  The one with the lowest mean absolute error in the last year but
+one is chosen; its error is then measured on the last year, which had no part in
+the choice, and it is refitted on the full history.
 """
 
 from __future__ import annotations
@@ -85,11 +84,11 @@ def backtest(history: DataFrame, horizon: int = 12, min_months: int = 24) -> Dat
 
     The reference is the same month one year earlier, scored on the
     state-months where it exists; candidates are scored on every
-    state-month with an actual value.
+    state-month with an actual value.  The states are those that get a forecast.
     """
     last = history.select(F.max("idx")).scalar()
     train_end = last - horizon
-    states = forecast_states(history.where(F.col("idx") <= train_end), min_months)
+    states = forecast_states(history, min_months)
     actual = history.where(F.col("idx") > train_end).join(states, "state", "left_semi")
     pred = _fit_predict(history, train_end, actual.select("state", "idx")).join(actual, ["state", "idx"])
     errs = [F.avg(F.abs(F.col(c) - F.col("y"))).alias(c) for c in CANDIDATES]
@@ -97,6 +96,11 @@ def backtest(history: DataFrame, horizon: int = 12, min_months: int = 24) -> Dat
     return pred.agg(*errs, F.count(F.lit(1)).alias("state_months"))
 
 
+def without_last_year(history: DataFrame) -> DataFrame:
+    """The history up to 12 months before its end, on which a model can be chosen before it is tested."""
+    return history.where(F.col("idx") <= history.select(F.max("idx") - 12).scalar())
+
+
 def choose(errors: dict) -> str:
     """The candidate with the lowest backtest error (seasonal naive on ties)."""
     scored = [(errors[c], i, c) for i, c in enumerate(CANDIDATES) if errors.get(c) is not None]

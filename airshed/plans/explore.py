@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airshed.operators import ranking
@@ -55,9 +55,16 @@ def aqi_stratified_sample(aqi: DataFrame, fraction: float = 0.01, seed: int = 20
 
     Every state is sampled at the same rate, so the sample is stratified by
     state in expectation; rows are returned unchanged.  A row is drawn by a
-    hash of the seed and its place in its Parquet file, so the same seed and
-    files give the same sample however Spark splits them.
+    hash of the seed, its content and its number among equal rows, so a table
+    and its copy give the same sample, whatever files hold them.  Only the
+    hashes are shuffled to find equal rows.
     """
-    place = F.xxhash64(F.lit(seed), F.col("_metadata.file_path"), F.col("_metadata.row_index"))
-    drawn = F.shiftrightunsigned(place, 11) / F.lit(float(1 << 53))
-    return aqi.where(drawn < F.lit(fraction))
+
+    def drawn(number: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_row", number), 11) / F.lit(float(1 << 53)) < fraction
+
+    rows = aqi.withColumn("_row", F.xxhash64(*aqi.columns))
+    repeated = rows.groupBy("_row").agg(F.count("*").alias("_copies")).where("_copies > 1")
+    once = rows.where(drawn(F.lit(1))).join(repeated, "_row", "left_anti")
+    copies = rows.join(repeated, "_row").dropDuplicates(["_row"]).withColumn("_number", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
+    return once.select(aqi.columns).unionByName(copies.where(drawn(F.col("_number"))).select(aqi.columns))

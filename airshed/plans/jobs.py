@@ -414,7 +414,7 @@ def aqi_monthly_forecast(spark, tables_dir):
 
     history = forecast.monthly_history(_aqi(spark, tables_dir)).persist()
     errors = forecast.backtest(history).first().asDict()
-    method = forecast.choose(errors)
+    method = forecast.choose(forecast.backtest(forecast.without_last_year(history), min_months=12).first().asDict())
     root = run_root(spark, tables_dir, "models")
     span = history.agg(F.min("idx").alias("first_idx"), F.max("idx").alias("last_idx"))
     report = span.select(

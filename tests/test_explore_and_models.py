@@ -68,6 +68,14 @@ def test_sample_does_not_depend_on_file_splits(spark, aqi):
     assert whole and sorted(map(str, whole)) == sorted(map(str, split))
 
 
+def test_a_copied_table_gives_the_same_sample(spark, aqi, scratch):
+    again = aqi.union(aqi.limit(3000))
+    again.repartition(3).write.parquet(f"{scratch}/copy")
+    whole = explore.aqi_stratified_sample(again).collect()
+    copy = explore.aqi_stratified_sample(spark.read.parquet(f"{scratch}/copy")).collect()
+    assert whole and sorted(map(str, whole)) == sorted(map(str, copy))
+
+
 def test_cluster_laws(aqi):
     out = clusters.seasonal_clusters(aqi, k=6)
     prof = clusters.monthly_profiles(aqi)
@@ -89,8 +97,9 @@ def test_cluster_laws(aqi):
 def test_forecast_beats_seasonal_naive(aqi):
     history = forecast.monthly_history(aqi).cache()
     errors = forecast.backtest(history).first().asDict()
-    method = forecast.choose(errors)
-    assert errors[method] <= errors["reference_naive"] + 1e-9
+    # Chosen on the year before the one that it is tested on.
+    method = forecast.choose(forecast.backtest(forecast.without_last_year(history), min_months=12).first().asDict())
+    assert errors[method] <= errors["reference_naive"]
     out = forecast.monthly_forecast(history, method)
     states = forecast.forecast_states(history).count()
     assert out.count() == 12 * states
