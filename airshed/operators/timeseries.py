@@ -122,14 +122,20 @@ def previous_year_value(df: DataFrame, keys: Sequence[str], year: str, value: st
 
 
 def annual_total(
-    df: DataFrame, keys: Sequence[str], value: str, year: int | None = None, where: Column | None = None, scale: float = 1
+    df: DataFrame,
+    keys: Sequence[str],
+    value: str,
+    name: str,
+    year: int | None = None,
+    where: Column | None = None,
+    scale: float = 1,
 ) -> DataFrame:
-    """Sum of ``value`` per group for one year (or all years), times ``scale``."""
+    """Sum of ``value`` per group for one year (or all years), times ``scale``, as column ``name``."""
     rows = df if year is None else df.where(F.col("year") == year)
     if where is not None:
         rows = rows.where(where)
     total = F.sum(value)
-    return rows.groupBy(*keys).agg((total * F.lit(scale) if scale != 1 else total).alias("total"))
+    return rows.groupBy(*keys).agg((total * F.lit(scale) if scale != 1 else total).alias(name))
 
 
 def exceedance_days(df: DataFrame, keys: Sequence[str], date: str, value: str, above: float) -> DataFrame:

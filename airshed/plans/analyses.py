@@ -245,15 +245,11 @@ def market_measures(
     broadcast.
     """
     keys = ["state"] if year is not None else ["state", "year"]
-    pop_rows = population.where(F.col("gender") == "Total")
-    veh_rows = vahan
     days_rows = dated(aqi).withColumn("year", F.year(READING_DATE))
     if year is not None:
-        pop_rows = pop_rows.where(F.col("year") == year)
-        veh_rows = veh_rows.where(F.col("year") == year)
         days_rows = days_rows.where(F.col("year") == year)
-    pop = pop_rows.groupBy(*keys).agg((F.sum("value") * F.lit(1000.0)).alias("population"))
-    vehicles = veh_rows.groupBy(*keys).agg(F.sum("value").alias("total_vehicles"))
+    pop = timeseries.annual_total(population, keys, "value", "population", year, F.col("gender") == "Total", 1000.0)
+    vehicles = timeseries.annual_total(vahan, keys, "value", "total_vehicles", year)
     high = timeseries.exceedance_days(days_rows, keys, READING_DATE, "aqi_value", high_above)
     joined = vehicles.join(F.broadcast(pop), keys, "inner").join(high, keys, "left")
     joined = joined.withColumn("high_aqi_days", F.coalesce(F.col("high_days"), F.lit(0)).cast("bigint"))

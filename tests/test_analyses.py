@@ -4,6 +4,7 @@ import datetime as dt
 
 import pytest
 
+from airshed.operators.timeseries import annual_total
 from airshed.plans import analyses as A
 from tests import rows as R
 
@@ -177,3 +178,17 @@ def test_overall_scope_is_separate_from_a_group_with_the_same_name(spark):
     assert got == [("B", 1.0), ("Overall", 0.5), ("Overall", pytest.approx(6 / 11)), (None, 0.5)]
     empty = moments.where("false")
     assert [tuple(r) for r in stats.correlation_with_overall(empty, "state").collect()] == [("Overall", None)]
+
+
+def test_annual_total_by_year_condition_and_scale(spark):
+    rows = R.population(spark, [
+        {"year": 2024, "state": "S", "gender": "Total", "value": 5.0},
+        {"year": 2025, "state": "S", "gender": "Total", "value": 1.5},
+        {"year": 2025, "state": "S", "gender": "Total", "value": None},
+        {"year": 2025, "state": "S", "gender": "Male", "value": 7.0},
+        {"year": 2025, "state": "T", "gender": "Total", "value": None},
+    ])
+    total = annual_total(rows, ["state"], "value", "people", 2025, rows["gender"] == "Total", 1000.0)
+    assert {r["state"]: r["people"] for r in total.collect()} == {"S": 1500.0, "T": None}
+    every_year = annual_total(rows, ["state", "year"], "value", "total")
+    assert {(r["state"], r["year"]): r["total"] for r in every_year.collect()} == {("S", 2024): 5.0, ("S", 2025): 8.5, ("T", 2025): None}
