@@ -107,18 +107,26 @@ def bind_by_name(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def _values_span_lines(spark: SparkSession, path: str) -> bool:
+    """Whether a quoted value of these CSV files holds a line break; some line then has an odd number of quotes."""
+    quotes = F.length("value") - F.length(F.translate("value", '"', ""))
+    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+
+
 def read_raw(spark: SparkSession, path: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read one raw table from ``path`` with its declared schema.
 
     ``fmt`` is ``parquet`` (columns bound by name) or ``csv`` (header row,
-    all text, then bound by name and cast).
+    all text, then bound by name and cast).  Large CSV files are read by many
+    tasks; only where a quoted value spans lines does each file need one task,
+    and a first pass over the lines finds that out.
     """
     schema = RAW_SCHEMAS[name]
     if fmt == "csv":
         raw = (
             spark.read.option("header", True)
             .option("inferSchema", False)
-            .option("multiLine", True)
+            .option("multiLine", _values_span_lines(spark, path))
             .option("escape", '"')
             .csv(path)
         )
