@@ -18,7 +18,7 @@ from airshed.plans import analyses as A
 from airshed.plans import explore as E
 from airshed.plans import health_events, revisions
 from airshed.plans import reports as R
-from airshed.sources import ingest, spellings
+from airshed.sources import ingest, monthly, spellings
 from airshed.sources.store import files_tag, publish, read_published, work_dir
 from airshed.sources.tables import TABLES, load_tables, read_raw, table_path
 
@@ -364,18 +364,34 @@ def population_ingest(spark, tables_dir):
 
 def aqi_current_upsert(spark, tables_dir):
     """Merge the valid bulletins into the stored current readings table."""
-    root = run_root(spark, tables_dir, "current")
+    folder = f"{run_root(spark, tables_dir, 'current')}/readings_by_month"
     batch = ingest.aqi_valid(_aqi(spark, tables_dir))
-    current.upsert_readings(batch, root, "aqi_current")
-    return read_published(spark, root, "aqi_current").select(*batch.columns)
+    current.upsert_readings(batch, folder)
+    table = current.stored_readings(spark, folder)
+    return batch if table is None else table.select(*batch.columns)
+
+
+def aqi_monthly_table(spark, tables_dir):
+    """Store typed readings by month in two loads, before and from 2026 on; rows per month and load."""
+    from pyspark.sql import functions as F
+
+    root = run_root(spark, tables_dir, "monthly_readings")
+    readings = ingest.aqi_valid(_aqi(spark, tables_dir))
+    early = F.unix_micros("received_at") < F.unix_micros(F.lit("2026-01-01T00:00:00Z").cast("timestamp"))
+    loads = {"until_2025": early, "from_2026": ~early}
+    for name, arrived in loads.items():
+        monthly.write_load(readings.where(arrived), root, name)
+    counts = (F.count_if(F.col("load") == name).alias(c) for name, c in zip(loads, ("first_load", "second_load")))
+    return monthly.read_months(spark, root, list(loads)).groupBy(*monthly.MONTH).agg(*counts)
 
 
 def idsp_outbreak_upsert(spark, tables_dir):
     """Merge all outbreak reports into the stored current outbreak table."""
-    root = run_root(spark, tables_dir, "current")
+    folder = f"{run_root(spark, tables_dir, 'current')}/outbreaks_by_bucket"
     batch = current.typed_outbreaks(_idsp(spark, tables_dir))
-    current.upsert_outbreaks(batch, root, "idsp_current")
-    return read_published(spark, root, "idsp_current").select(*batch.columns)
+    current.upsert_outbreaks(batch, folder)
+    table = current.stored_outbreaks(spark, folder)
+    return batch if table is None else table.select(*batch.columns)
 
 
 # ---------------------------------------------------------------- report run

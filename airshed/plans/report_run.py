@@ -1,10 +1,9 @@
 """Resumable run of the ten market-fit analyses.
 
-Each analysis result is published to its own output with a commit record
-(see ``airshed.sources.store``).  An output counts as done only once its
-commit lands, so a run stopped part-way leaves no output that looks
-complete; started again, the run skips committed outputs and writes the
-missing ones whole.
+Each analysis result is written to its own output, which counts as done only
+once Spark has marked it as complete (see ``airshed.sources.store``).  A run
+stopped part-way leaves no output that looks complete; started again, it
+skips the complete outputs and writes the missing ones whole.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.sources.store import committed_rows, publish
+from airshed.sources.store import publish, read_published
 
 ANALYSES = (
     "area_ranking_bottom",
@@ -39,8 +38,7 @@ def run_reports(
     """Write every named analysis once; return (analysis, rows) per output."""
     written = []
     for name in names:
-        rows = committed_rows(spark, out_root, name)
-        if rows is None:
-            rows = publish(jobs[name](spark, tables_dir), out_root, name)
-        written.append((name, int(rows)))
+        done = read_published(spark, out_root, name)
+        rows = publish(jobs[name](spark, tables_dir), out_root, name) if done is None else done.count()
+        written.append((name, rows))
     return spark.createDataFrame(written, "analysis string, rows bigint")

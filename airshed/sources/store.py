@@ -1,27 +1,13 @@
-"""Versioned table outputs with an append-only commit log.
+"""Folders for the outputs of jobs.
 
-A published table lives under ``<root>/<name>/``:
-
-* ``data/v=<version>/`` holds one complete write of the table;
-* ``_commits/`` holds one small JSON record per finished write.
-
-A version becomes visible only after its data is fully written and its
-commit record lands, so readers never see a partial write, and a rerun that
-publishes again replaces what readers see without deleting earlier files.
-Both the data and the commit records are written by Spark itself, so the
-same code works on HDFS, object stores and local disks.
-
-A partitioned table (``publish_partitions``) instead keeps its data under
-``<root>/<name>/parts/<column>=<value>/v=<version>/`` and each commit record
-lists, per partition value, the version that holds it.  A write replaces
-only the partitions it names; every other partition is carried forward by
-pointing at its existing files, so updating a few months of a large table
-writes only those months.
+Each complete write of a table gets a folder of its own, ``<root>/<name>/<version>``.  Spark marks it with a
+``_SUCCESS`` file once all rows are there, and readers take the newest marked one: they never see
+half a table, and a job that was stopped is simply run again.  Nothing is ever deleted or
+overwritten; old versions can be removed by whoever looks after the storage.
 """
 
 from __future__ import annotations
 
-import json
 import os
 import time
 import uuid
@@ -29,28 +15,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
-
-PART_SCHEMA = StructType(
-    [
-        StructField("value", StringType(), False),
-        StructField("version", StringType(), False),
-        StructField("rows", LongType(), False),
-    ]
-)
-
-COMMIT_SCHEMA = StructType(
-    [
-        StructField("version", StringType(), False),
-        StructField("rows", LongType(), True),
-        StructField("committed_at_ns", LongType(), False),
-        StructField("partition_column", StringType(), True),
-        StructField("parts", ArrayType(PART_SCHEMA), True),
-        StructField("schema_json", StringType(), True),
-    ]
-)
-
-VERSION_COLUMN = "v"
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
@@ -89,137 +53,28 @@ def files_tag(spark: SparkSession, *paths: str) -> str:
     return f"{int(files.agg(F.sum(each)).first()[0] or 0) & (1 << 64) - 1:016x}"
 
 
-def _new_version() -> str:
-    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
-
-
-def _latest_commit(spark: SparkSession, root: str, name: str):
-    """The most recent commit record of a table, or None."""
-    log = os.path.join(root, name, "_commits")
-    try:
-        commits = spark.read.schema(COMMIT_SCHEMA).json(log)
-        return commits.orderBy(F.desc("committed_at_ns"), F.desc("version")).first()
-    except Exception as err:  # a missing log means nothing was published
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return None
-        raise
-
-
-def _commit(spark: SparkSession, root: str, name: str, record: tuple) -> None:
-    spark.createDataFrame([record], COMMIT_SCHEMA).coalesce(1).write.mode("append").json(
-        os.path.join(root, name, "_commits")
-    )
-
-
 def latest_version(spark: SparkSession, root: str, name: str) -> str | None:
-    """The most recently committed version of a table, or None."""
-    row = _latest_commit(spark, root, name)
-    return None if row is None else row["version"]
-
-
-def committed_rows(spark: SparkSession, root: str, name: str) -> int | None:
-    """Row count recorded with the latest commit, or None if unpublished."""
-    row = _latest_commit(spark, root, name)
-    return None if row is None else row["rows"]
-
+    """The newest completely written version of a table, or None."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    table = hadoop.Path(os.path.join(root, name))
+    files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(table):
+        return None
+    versions = sorted((f.getPath().getName() for f in files.listStatus(table)), reverse=True)
+    return next((v for v in versions if files.exists(hadoop.Path(os.path.join(root, name, v, "_SUCCESS")))), None)
 
-def publish(df: DataFrame, root: str, name: str, partition_by: list[str] | None = None) -> int:
-    """Write ``df`` as a new version of ``<root>/<name>`` and commit it.
 
-    Returns the number of rows written.  The row count comes from the
-    written files, so it always matches what readers will see.
-    """
-    spark = df.sparkSession
-    version = _new_version()
-    path = os.path.join(root, name, "data", f"v={version}")
-    writer = df.write.mode("errorifexists")
+def publish(df: DataFrame, root: str, name: str, partition_by: Sequence[str] = ()) -> int:
+    """Write ``df`` as the newest version of table ``name``; returns the number of rows written."""
     if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    rows = spark.read.parquet(path).count()
-    _commit(spark, root, name, (version, rows, time.time_ns(), None, None, None))
-    return rows
-
-
-def _parts_dir(root: str, name: str) -> str:
-    return os.path.join(root, name, "parts")
-
-
-def _read_parts(spark: SparkSession, root: str, name: str, record, values=None) -> DataFrame:
-    column = record["partition_column"]
-    parts = [p for p in record["parts"] if values is None or p["value"] in values]
-    if not parts:
-        return spark.createDataFrame([], StructType.fromJson(json.loads(record["schema_json"])))
-    base = _parts_dir(root, name)
-    paths = [os.path.join(base, f"{column}={p['value']}", f"{VERSION_COLUMN}={p['version']}") for p in parts]
-    return spark.read.option("basePath", base).parquet(*paths).drop(VERSION_COLUMN)
+        # Files then follow the size of each partition, not the number of tasks.
+        df = df.hint("rebalance", *(F.col(c) for c in partition_by))
+    path = os.path.join(root, name, f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}")
+    df.write.parquet(path, partitionBy=list(partition_by) or None)
+    return df.sparkSession.read.parquet(path).count()
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    """The latest committed version of a table, or None if never published."""
-    record = _latest_commit(spark, root, name)
-    if record is None:
-        return None
-    if record["parts"] is not None:
-        return _read_parts(spark, root, name, record)
-    return spark.read.parquet(os.path.join(root, name, "data", f"v={record['version']}"))
-
-
-def read_partitions(spark: SparkSession, root: str, name: str, values: Sequence[int]) -> DataFrame | None:
-    """Only the named partitions of a partitioned table (None if unpublished).
-
-    The scan lists just those partitions' folders, so reading a few months
-    of a large table costs only those months.
-    """
-    record = _latest_commit(spark, root, name)
-    if record is None:
-        return None
-    if record["parts"] is None:
-        raise ValueError(f"{name} is not a partitioned table")
-    return _read_parts(spark, root, name, record, {str(v) for v in values})
-
-
-def partition_versions(spark: SparkSession, root: str, name: str) -> dict[str, str]:
-    """Partition value to the version holding it, per the latest commit."""
-    record = _latest_commit(spark, root, name)
-    if record is None or record["parts"] is None:
-        return {}
-    return {p["value"]: p["version"] for p in record["parts"]}
-
-
-def publish_partitions(df: DataFrame, root: str, name: str, column: str, replaced: Sequence[int]) -> int:
-    """Write ``df`` as the new content of partitions ``replaced`` and commit.
-
-    ``df`` must hold rows of the ``replaced`` partitions of integer column
-    ``column`` only.  Those partitions are replaced, all others are carried
-    forward from the previous commit.  Returns the table's row count.
-    """
-    spark = df.sparkSession
-    replaced = {str(v) for v in replaced}
-    version = _new_version()
-    base = _parts_dir(root, name)
-    (
-        df.withColumn(VERSION_COLUMN, F.lit(version))
-        .write.mode("append")
-        .partitionBy(column, VERSION_COLUMN)
-        .parquet(base)
-    )
-    pattern = os.path.join(base, f"{column}=*", f"{VERSION_COLUMN}={version}")
-    try:
-        written = spark.read.option("basePath", base).parquet(pattern)
-        counts = {str(r[column]): r["count"] for r in written.groupBy(column).count().collect()}
-    except Exception as err:  # an empty write creates no partition folder
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        counts = {}
-    extra = set(counts) - replaced
-    if extra:
-        raise ValueError(f"rows outside the replaced partitions: {sorted(extra)}")
-    previous = _latest_commit(spark, root, name)
-    kept = [] if previous is None or previous["parts"] is None else [
-        (p["value"], p["version"], p["rows"]) for p in previous["parts"] if p["value"] not in replaced
-    ]
-    parts = sorted(kept + [(v, version, n) for v, n in counts.items()])
-    record = (version, sum(p[2] for p in parts), time.time_ns(), column, parts, df.schema.json())
-    _commit(spark, root, name, record)
-    return record[1]
+    """The newest complete version of a table, or None if there is none."""
+    version = latest_version(spark, root, name)
+    return None if version is None else spark.read.parquet(os.path.join(root, name, version))

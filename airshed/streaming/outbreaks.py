@@ -6,8 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airshed.operators.current import typed_outbreaks, upsert_outbreaks
-from airshed.sources.store import read_published
+from airshed.operators.current import stored_outbreaks, typed_outbreaks, upsert_outbreaks
 from airshed.sources.tables import IDSP_RAW
 
 
@@ -22,14 +21,14 @@ def run_outbreak_upsert(spark: SparkSession, source_dir: str, root: str) -> str:
     The winner per outbreak is the latest reporting date, then the most
     cases, then a fixed order over the whole row, so an older report that
     arrives late never replaces a newer one and replays change nothing.
-    Each micro-batch rewrites only the key buckets of its outbreaks.
+    Each micro-batch appends only the records that it changes.
     """
     store_root = os.path.join(root, "current_outbreaks")
     checkpoint = os.path.join(store_root, "_checkpoint")
     reports = typed_outbreaks(read_reports(spark, source_dir))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        upsert_outbreaks(batch, store_root, "table")
+        upsert_outbreaks(batch, os.path.join(store_root, "by_bucket"))
 
     query = (
         reports.writeStream.foreachBatch(merge)
@@ -45,5 +44,5 @@ def run_outbreak_upsert(spark: SparkSession, source_dir: str, root: str) -> str:
 
 def current_outbreaks(spark: SparkSession, root: str) -> DataFrame | None:
     """The stored current outbreak table."""
-    table = read_published(spark, os.path.join(root, "current_outbreaks"), "table")
+    table = stored_outbreaks(spark, os.path.join(root, "current_outbreaks", "by_bucket"))
     return None if table is None else table.select(*IDSP_RAW.fieldNames())

@@ -1,4 +1,4 @@
-"""Typed ingest, quarantine, CSV binding by name and the versioned store."""
+"""Typed ingest, quarantine, CSV files and stored tables."""
 
 import os
 
@@ -92,3 +92,37 @@ def test_whole_numbers_with_decimals_load_as_integers(spark):
     raw = spark.createDataFrame([("2025.0", "1", "12.0"), ("2025", "x", "12.5"), ("1e3", None, "")], "year string, month string, value string")
     rows = bind_by_name(raw, VAHAN_RAW).select("year", "month", "value").collect()
     assert [tuple(r) for r in rows] == [(2025, 1, 12), (2025, None, None), (1000, None, None)]
+
+
+def test_a_stopped_write_stays_invisible(spark, scratch):
+    publish(spark.range(3), scratch, "t")
+    # A write that Spark has not marked as complete, made up for this test.
+    spark.range(9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(os.path.join(scratch, "t", "9"))
+    assert read_published(spark, scratch, "t").count() == 3
+
+
+def _write_vahan_csv(path, rows, text):
+    with open(path, "w", newline="") as fh:
+        fh.write("state,vehicle_class,value\n")
+        fh.writelines(f'"{text}","MOTOR ""CAR""",{i}\n' for i in range(rows))
+
+
+def test_one_large_csv_file_is_read_by_several_tasks(spark, scratch):
+    path = os.path.join(scratch, "vahan.csv")
+    _write_vahan_csv(path, 20_000, "Kerala, south")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        df = read_raw(spark, path, "vahan", fmt="csv")
+        tasks = df.select(F.spark_partition_id()).distinct().count()
+        got = df.groupBy("state", "vehicle_class").agg(F.count("*"), F.sum("value")).collect()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tasks > 3
+    assert [tuple(r) for r in got] == [("Kerala, south", 'MOTOR "CAR"', 20_000, sum(range(20_000)))]
+
+
+def test_csv_values_may_span_lines(spark, scratch):
+    path = os.path.join(scratch, "vahan.csv")
+    _write_vahan_csv(path, 50, "Kerala\nsouth")
+    df = read_raw(spark, path, "vahan", fmt="csv")
+    assert [tuple(r) for r in df.groupBy("state").agg(F.sum("value")).collect()] == [("Kerala\nsouth", sum(range(50)))]
