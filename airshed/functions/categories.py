@@ -49,3 +49,9 @@ def season_of(month: str | Column) -> Column:
     for name, months in SEASONS.items():
         expr = F.when(m.isin(*months), F.lit(name)) if expr is None else expr.when(m.isin(*months), F.lit(name))
     return expr
+
+
+def pollutants_in(label: str) -> Column:
+    """The distinct pollutants that a label names: split at commas, trimmed, in upper case."""
+    parts = F.transform(F.split(label, ","), lambda p: F.upper(F.trim(p)))
+    return F.array_distinct(F.filter(parts, lambda p: p != ""))

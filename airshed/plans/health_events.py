@@ -55,6 +55,41 @@ def episode_health_followup(
     return counted.where(F.col("episode_start").isNotNull()).select(*episodes.columns, "cases_before", "cases_after")
 
 
+def outbreak_case_crossover(idsp: DataFrame, aqi: DataFrame, lags: int = 14, diseases: Sequence[str] = DISEASES) -> DataFrame:
+    """Air on the days before outbreaks, against the same weekdays of the same month, per disease and lag in days.
+
+    Outbreaks are counted per state, disease and start date, and the air is one mean per state and date with the mean of
+    its control days beside it, so an outbreak meets one row per lag and never its control days themselves.
+    """
+    days = timeseries.daily_series(dated(aqi).where(F.col("state").isNotNull()), ["state"], READING_DATE, "aqi_value")
+    alike = Window.partitionBy("state", F.trunc(READING_DATE, "month"), F.dayofweek(READING_DATE))
+    air = days.select(
+        "state",
+        F.col(READING_DATE).alias("day"),
+        F.col("day_mean").alias("air"),
+        F.try_divide(F.sum("day_mean").over(alike) - F.col("day_mean"), F.count("*").over(alike) - 1).alias("control"),
+    ).where(F.col("control").isNotNull())
+    outbreak = ["state", F.col("disease_illness_name").alias("disease"), F.col("onset_date").alias("start")]
+    started = onset_dated(idsp).where(F.col("disease_illness_name").isin(*diseases)).select("outbreak_id", *outbreak).dropna().distinct()
+    lag = F.explode(F.sequence(F.lit(0), F.lit(lags))).alias("lag_days")
+    cases = started.groupBy("state", "disease", "start").agg(F.count("*").alias("n")).select("*", lag)
+    met = cases.withColumn("day", F.date_sub("start", F.col("lag_days"))).join(air, ["state", "day"])
+    # The calendar and the number of states bound the rows of a disease and lag.
+    group = Window.partitionBy("disease", "lag_days")
+    gap = F.col("air") - F.col("control")
+    excess = F.sum(F.col("n") * gap).over(group) / F.sum("n").over(group)
+    spread = F.sum(F.col("n") * F.pow(F.col("gap") - F.col("excess"), 2))
+    total = F.sum("n")
+    result = met.withColumns({"gap": gap, "excess": excess}).groupBy("disease", "lag_days").agg(
+        total.alias("outbreaks"),
+        (F.sum(F.col("n") * F.col("air")) / total).alias("case_aqi"),
+        F.first("excess").alias("excess"),
+        F.when(total > 1, F.sqrt(spread / F.nullif(total - 1, F.lit(0)) / total)).alias("std_error"),
+    )
+    every = idsp.sparkSession.createDataFrame([(d,) for d in diseases], "disease string").select("disease", lag)
+    return every.join(result, ["disease", "lag_days"], "left").fillna(0, ["outbreaks"])
+
+
 def iso_week_number(year: str, week: str) -> Column:
     """Weeks since the one of 1 January 1970, for an ISO year and week: consecutive across years of 52 and 53 weeks."""
     # The fourth of January always lies in week 1, and day 0 was a Thursday.

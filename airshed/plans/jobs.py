@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airshed.operators import current
 from airshed.plans import analyses as A
 from airshed.plans import explore as E
-from airshed.plans import health_events, revisions
+from airshed.plans import health_events, product, revisions, trends
 from airshed.plans import reports as R
 from airshed.sources import ingest, monthly, spellings
 from airshed.sources.store import files_tag, publish, read_published, work_dir
@@ -526,3 +526,26 @@ def table_scan(spark, tables_dir):
 
     register({"aqi": _aqi(spark, tables_dir)})
     return spark.table("aqi")
+
+
+# ---------------------------------------------------------------- product and launch
+
+
+def area_trend_test(spark, tables_dir):
+    return trends.area_trend_test(_aqi(spark, tables_dir))
+
+
+def filter_coverage_plan(spark, tables_dir):
+    return product.filter_coverage_plan(_aqi(spark, tables_dir))
+
+
+def area_product_brief(spark, tables_dir):
+    return product.area_product_brief(_aqi(spark, tables_dir))
+
+
+def state_launch_plan(spark, tables_dir):
+    return product.state_launch_plan(state_demand_score(spark, tables_dir), _aqi(spark, tables_dir))
+
+
+def outbreak_case_crossover(spark, tables_dir):
+    return health_events.outbreak_case_crossover(_idsp(spark, tables_dir), _aqi(spark, tables_dir))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airshed.functions.categories import DISEASES, METROS, STATUSES, band_of, season_of
+from airshed.functions.categories import DISEASES, METROS, STATUSES, band_of, pollutants_in, season_of
 from airshed.functions.dates import delay_days, parse_date
 from airshed.operators import duplicates, exposure, ranking, stats, timeseries
 from airshed.operators.current import latest_outbreaks
@@ -135,13 +135,7 @@ def pollutant_component_counts(aqi: DataFrame, since_year: int = 2022) -> DataFr
     rows = dated(aqi).where(
         F.col("prominent_pollutants").isNotNull() & (F.year(READING_DATE) >= since_year)
     )
-    parts = F.array_distinct(
-        F.filter(
-            F.transform(F.split("prominent_pollutants", ","), lambda p: F.upper(F.trim(p))),
-            lambda p: p != F.lit(""),
-        )
-    )
-    named = rows.select("state", parts.alias("parts")).where(F.size("parts") > 0)
+    named = rows.select("state", pollutants_in("prominent_pollutants").alias("parts")).where(F.size("parts") > 0)
     mentions = named.select("state", F.explode("parts").alias("pollutant")).groupBy("state", "pollutant").agg(
         F.count(F.lit(1)).alias("mentions")
     )
