@@ -2,7 +2,9 @@
 
 import random
 
-from airshed.llm.decontamination import common_subsequence, find_leaks
+import numpy as np
+
+from airshed.llm.decontamination import common_subsequence, distinct_passages, find_leaks, latent_space, word_weights
 
 
 def _words(draw, n):
@@ -60,3 +62,14 @@ def test_passage_in_a_large_share_of_documents(spark):
     rows += [(600 + i, " ".join([*rows[0][1].split()[:37], items[1][1]])) for i in range(300)]
     found = find_leaks(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r["doc_id"], r["item_id"]) for r in found.collect()} == {(300 + i, i // 300) for i in range(600)}
+
+
+def test_latent_space_spans_every_passage_of_a_text(spark):
+    words = _words(random.Random(3), 60 * 16)
+    documents = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(words[:160]))], "doc_id long, text string")
+    passages = distinct_passages(documents)
+    weights, n = word_weights(passages, documents.limit(0))
+    basis = latent_space(passages.selectExpr("*", "1D as weight"), weights)
+    assert n == 60
+    # 60 passages without a common word fit into 64 dimensions, so none of their words is missing.
+    assert np.count_nonzero(np.linalg.norm(basis, axis=1) > 0.1) > 0.98 * len(set(words))
