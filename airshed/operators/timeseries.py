@@ -144,6 +144,15 @@ def exceedance_days(df: DataFrame, keys: Sequence[str], date: str, value: str, a
     return rows.groupBy(*keys).agg(F.count_distinct(date).alias("high_days"))
 
 
+def sized(groups: DataFrame) -> DataFrame:
+    """One row per group, to be joined to the rows it was made from, as a shuffle output of its own.
+
+    Without it, Spark knows only the size of the partial aggregates, which grows with the number of
+    tasks: it stops broadcasting a few groups, and can't split a hot group in the join that it sorts instead.
+    """
+    return groups.hint("rebalance")
+
+
 def days_since_first(df: DataFrame, keys: Sequence[str], date: str) -> DataFrame:
     """Adds ``first_date`` of each group and the row's ``day_offset`` from it.
 
@@ -151,7 +160,7 @@ def days_since_first(df: DataFrame, keys: Sequence[str], date: str) -> DataFrame
     planner broadcasts them when small and splits a hot group otherwise.
     """
     first = df.groupBy(*keys).agg(F.min(date).alias("first_date"))
-    return df.join(first, list(keys), "inner").withColumn(
+    return df.join(sized(first), list(keys), "inner").withColumn(
         "day_offset", F.datediff(F.col(date), F.col("first_date"))
     )
 

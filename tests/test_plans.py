@@ -56,3 +56,9 @@ def test_date_filters_reach_the_scan_of_the_typed_table(spark, sf0001, scratch):
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line][0]
     assert "GreaterThanOrEqual(date,2025-03-01)" in scan
     assert "LessThanOrEqual(date,2025" in scan  # the plan string cuts long filter lists short
+
+
+@pytest.mark.parametrize("name", ["area_spike_anomalies", "area_day_offsets"])
+def test_rows_meet_their_groups_in_a_join_that_can_be_split(spark, sf0001, name):
+    # The side with one row per area is a shuffle output of its own, whose size Spark knows.
+    assert "REBALANCE_PARTITIONS" in _plan(getattr(jobs, name)(spark, sf0001))
