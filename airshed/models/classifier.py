@@ -41,10 +41,21 @@ def labelled(aqi: DataFrame) -> DataFrame:
 
 
 def fit(train: DataFrame, max_depth: int = 8, max_bins: int = 1024) -> PipelineModel:
-    """Fit the feature assembler and decision tree."""
+    """Fit the feature assembler and decision tree.
+
+    Lines with equal features and category are one row that weighs as much as all of them, so the
+    rows that the tree reads once per level are few, or else spread over tasks by the shuffle.
+    """
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="features")
-    tree = DecisionTreeClassifier(labelCol="label", featuresCol="features", maxDepth=max_depth, maxBins=max_bins, seed=1)
-    return Pipeline(stages=[assembler, tree]).fit(train)
+    tree = DecisionTreeClassifier(
+        labelCol="label", featuresCol="features", weightCol="lines", maxDepth=max_depth, maxBins=max_bins, seed=1
+    )
+    return Pipeline(stages=[assembler, tree]).fit(distinct_lines(train))
+
+
+def distinct_lines(rows: DataFrame) -> DataFrame:
+    """Each combination of features and category once, with its number of lines."""
+    return rows.groupBy(*FEATURES, "label").agg(F.count("*").cast("double").alias("lines"))
 
 
 def per_label_quality(predictions: DataFrame) -> DataFrame:

@@ -116,6 +116,13 @@ def test_classifier_accuracy(aqi):
     assert sum(r["support"] for r in quality) == test.count()
 
 
+def test_classifier_reads_repeated_lines_once(aqi):
+    rows = classifier.labelled(aqi)
+    once, thrice = classifier.distinct_lines(rows), classifier.distinct_lines(rows.union(rows).union(rows))
+    assert once.count() == thrice.count() < rows.count()
+    assert thrice.agg({"lines": "sum"}).first()[0] == 3 * rows.count()
+
+
 def test_exact_percentiles_agree_with_approx_bounds(aqi):
     exact = {r["area"]: r for r in reports.area_percentiles_exact(aqi).collect()}
     approx = {r["area"]: r for r in explore.approx_area_percentiles(aqi).collect()}
