@@ -4,7 +4,7 @@ import random
 
 import numpy as np
 
-from airshed.llm.decontamination import common_subsequence, distinct_passages, find_leaks, latent_space, word_weights
+from airshed.llm.decontamination import _add_transposed, common_subsequence, distinct_passages, find_leaks, latent_space, word_weights
 
 
 def _words(draw, n):
@@ -73,3 +73,15 @@ def test_latent_space_spans_every_passage_of_a_text(spark):
     assert n == 60
     # 60 passages without a common word fit into 64 dimensions, so none of their words is missing.
     assert np.count_nonzero(np.linalg.norm(basis, axis=1) > 0.1) > 0.98 * len(set(words))
+
+
+def test_transposed_product_of_rare_and_frequent_words():
+    draw = np.random.default_rng(2)
+    table = draw.integers(0, 300, (500, 16)).astype(np.uint16)
+    table[:, 0] = 7
+    value, product = draw.random((500, 16), np.float32) * (draw.random((500, 16)) < 0.5), draw.random((500, 3), np.float32)
+    expected = np.zeros((1 << 16, 3))
+    np.add.at(expected, table, value[:, :, None] * product[:, None, :])
+    out = np.zeros((1 << 16, 3), np.float32)
+    _add_transposed(out, table, value.astype(np.float32), product)
+    assert np.allclose(out, expected, rtol=1e-4)
